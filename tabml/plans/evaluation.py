@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabml import schema as S
 from tabml.operators import evaluation as EV
 from tabml.operators import predictions as PR
+from tabml.plans import features as FP_SQL
 from tabml.plans.features import feature_rows
 from tabml.session import new_run_dir, read_table
 from tabml.sources import tables
@@ -87,3 +88,119 @@ def append_predictions(spark: SparkSession, root: str) -> DataFrame:
     # A second delivery of runs already stored is refused run by run.
     tables.append_runs(log, path, on_existing="skip")
     return spark.read.parquet(path).select(*PR.LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) stating what the evaluation queries return.
+
+DISTINCT_LOG_CTE = """
+log as (select * exclude (rn) from (
+  select *, row_number() over (partition by run_id, customerID order by scored_at) as rn from prediction_log
+) where rn = 1)"""
+
+LABELLED_CTE = (
+    FP_SQL.FEATURES_CTE
+    + ","
+    + DISTINCT_LOG_CTE
+    + """,
+lab as (select l.*, f.churn as label, f.seniorCitizen, f.gender_Female from log l join features f using (customerID))"""
+)
+
+ACCURACY_BY_VERSION_SQL = f"""
+with {LABELLED_CTE}
+select model_name, version, count(*) as rows,
+       count(*) filter (where predictions = label) as correct,
+       (count(*) filter (where predictions = label)) / count(*) as accuracy
+from lab group by model_name, version
+"""
+
+CONFUSION_MATRIX_BY_VERSION_SQL = f"""
+with {LABELLED_CTE}
+select model_name, version, label, predictions as prediction, count(*) as rows
+from lab group by model_name, version, label, predictions
+"""
+
+SLICE_ACCURACY_BY_VERSION_SQL = f"""
+with {LABELLED_CTE}
+select model_name, version, seniorCitizen, gender_Female,
+       count(*) filter (where predictions = label) as acc, count(*) as obs,
+       (count(*) filter (where predictions = label)) / count(*) as pct_acc
+from lab group by model_name, version, seniorCitizen, gender_Female
+"""
+
+CLASSIFICATION_METRICS_BY_VERSION_SQL = f"""
+with {LABELLED_CTE},
+m as (select * from lab where predictions is not null and not (isnan(score) or (not isfinite(score) and not isinf(score)))),
+c as (
+  select model_name, version, count(*) as rows,
+    count(*) filter (where label = 1 and predictions = 1.0) as tp,
+    count(*) filter (where label = 0 and predictions = 1.0) as fp,
+    count(*) filter (where label = 0 and predictions = 0.0) as tn,
+    count(*) filter (where label = 1 and predictions = 0.0) as fn,
+    avg(-(label * ln(least(greatest(score, 1e-15), 1 - 1e-15))
+          + (1 - label) * ln(1 - least(greatest(score, 1e-15), 1 - 1e-15)))) as log_loss
+  from m group by model_name, version
+),
+s as (select model_name, version, score, count(*) as n, sum(label) as p from m group by all),
+r as (select *, coalesce(sum(n) over (partition by model_name, version order by score
+        rows between unbounded preceding and 1 preceding), 0) as below from s),
+a as (
+  select model_name, version, sum(p * (below + (n + 1) / 2.0)) as rank_sum, sum(p) as pos, sum(n) - sum(p) as neg
+  from r group by model_name, version
+)
+select c.model_name, c.version, rows, tp, fp, tn, fn,
+  (tp + tn) / rows as accuracy,
+  case when tp + fp > 0 then tp / (tp + fp) end as precision,
+  case when tp + fn > 0 then tp / (tp + fn) end as recall,
+  case when 2 * tp + fp + fn > 0 then 2 * tp / (2 * tp + fp + fn) end as f1,
+  log_loss,
+  case when pos > 0 and neg > 0 then (rank_sum - pos * (pos + 1) / 2.0) / (pos * neg) end as roc_auc
+from c join a using (model_name, version)
+"""
+
+SCORE_CURVES_BY_VERSION_SQL = f"""
+with {LABELLED_CTE},
+h as (
+  select model_name, version, floor(score * 100) / 100 as threshold,
+         count(*) filter (where label = 1) as pos, count(*) filter (where label = 0) as neg
+  from lab where score is not null and not (isnan(score) or (not isfinite(score) and not isinf(score))) group by all
+),
+c as (
+  select *, sum(pos) over (partition by model_name, version order by threshold desc) as tp,
+         sum(neg) over (partition by model_name, version order by threshold desc) as fp,
+         sum(pos) over (partition by model_name, version) as positives,
+         sum(neg) over (partition by model_name, version) as negatives
+  from h
+)
+select model_name, version, cast(threshold as double) as threshold, cast(tp as bigint) as tp, cast(fp as bigint) as fp,
+  case when positives > 0 then tp / positives end as tpr,
+  case when negatives > 0 then fp / negatives end as fpr,
+  tp / (tp + fp) as precision
+from c
+"""
+
+RUN_SUMMARY_SQL = """
+with d as (
+  select run_id, customerID, count(*) as copies, any_value(model_name) as model_name, any_value(version) as version,
+         any_value(scored_at) as scored_at, any_value(score) as score, any_value(predictions) as predictions
+  from prediction_log group by run_id, customerID
+)
+select run_id, any_value(model_name) as model_name, any_value(version) as version, count(*) as rows,
+  cast(sum(copies) // count(*) as bigint) as appends,
+  min(scored_at) as first_scored_at, max(scored_at) as last_scored_at,
+  avg(score) filter (where not (isnan(score) or (not isfinite(score) and not isinf(score)))) as mean_score,
+  avg(case when predictions = 1.0 then 1.0 else 0.0 end) filter (where predictions is not null) as positive_rate,
+  count(*) filter (where predictions is null) as null_predictions,
+  count(*) filter (where (isnan(score) or (not isfinite(score) and not isinf(score)))) as nan_scores
+from d group by run_id
+"""
+
+LATEST_PREDICTION_PER_CUSTOMER_SQL = """
+select run_id, model_name, version, customerID, scored_at, score, predictions from (
+  select *, row_number() over (partition by customerID order by scored_at desc, run_id desc) as rn from prediction_log
+) where rn = 1
+"""
+
+APPEND_PREDICTIONS_SQL = f"""
+with {DISTINCT_LOG_CTE}
+select run_id, model_name, version, customerID, scored_at, score, predictions from log
+"""

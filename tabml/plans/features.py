@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabml import schema as S
 from tabml.operators import features as FE
 from tabml.operators import sampling as SA
+from tabml.plans import ingest as I_SQL
 from tabml.plans.ingest import raw_extract
 from tabml.session import new_run_dir, read_table, workspace
 from tabml.sources import extract as X
@@ -133,3 +134,78 @@ def orders_one_hot(spark: SparkSession, root: str) -> DataFrame:
     cats = ["o_orderstatus", "o_orderpriority"]
     vocab = FE.collect_vocabulary(orders, cats)
     return FE.one_hot(orders, vocab, keep=["o_orderkey"])
+
+
+# Reference SQL (DuckDB dialect) stating what the feature queries return.
+
+CURRENT_BRONZE_CTE = f"""
+bronze as ({I_SQL.BRONZE_SELECT_SQL}),
+current_bronze as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by customerID
+      order by extracted_at desc, landed_at desc, src_file desc, src_row desc) as rn
+    from bronze where customerID is not null) where rn = 1
+)"""
+
+
+def _sql_indicator(c: str, v: str) -> str:
+    return f"coalesce(cast({c} = '{v}' as bigint), 0) as {S.indicator_name(c, v)}"
+
+
+FEATURES_CTE = CURRENT_BRONZE_CTE + f""",
+features as (
+  select customerID, seniorCitizen, tenure, monthlyCharges, totalCharges,
+         cast(case churnString when 'Yes' then 1 when 'No' then 0 end as integer) as churn,
+         {", ".join(_sql_indicator(c, v) for c, vs in S.CATEGORY_VALUES.items() for v in vs)}
+  from current_bronze
+  where customerID is not null
+    and {" and ".join(f"{c} is not null and not (isnan({c}) or (not isfinite({c}) and not isinf({c})))" for c in S.NUMERIC_COLUMNS)}
+    and churnString in ('Yes', 'No')
+)"""
+
+BRONZE_UPSERT_SQL = f"with {CURRENT_BRONZE_CTE} select * from current_bronze"
+
+CHURN_FEATURE_TABLE_SQL = f"with {FEATURES_CTE} select * from features"
+
+IMPUTE_MEAN_SQL = f"""
+with {CURRENT_BRONZE_CTE},
+m as (select {", ".join(f"avg(case when not (isnan({c}) or (not isfinite({c}) and not isinf({c}))) then {c} end) as m_{c}" for c in S.NUMERIC_COLUMNS)} from current_bronze)
+select customerID, {", ".join(f"case when {c} is null or (isnan({c}) or (not isfinite({c}) and not isinf({c}))) then m_{c} else {c} end as {c}" for c in S.NUMERIC_COLUMNS)}
+from current_bronze, m
+"""
+
+
+def _mode_sql(c: str) -> str:
+    return (
+        f"(select {c} from current_bronze where {c} is not null group by {c} "
+        f"order by count(*) desc, {c} asc limit 1)"
+    )
+
+
+IMPUTE_MODE_SQL = f"""
+with {CURRENT_BRONZE_CTE}
+select customerID, {", ".join(f"coalesce({c}, {_mode_sql(c)}) as {c}" for c in S.CATEGORY_COLUMNS)}
+from current_bronze
+"""
+
+STANDARDIZE_SQL = f"""
+with {FEATURES_CTE},
+s as (select {", ".join(f"avg({c}) as m_{c}, stddev_pop({c}) as s_{c}" for c in S.MODEL_INPUTS)} from features)
+select customerID, {", ".join(f"case when s_{c} = 0 then 0.0 else ({c} - m_{c}) / s_{c} end as {c}" for c in S.MODEL_INPUTS)}
+from features, s
+"""
+
+PREVIEW_SQL = f"with {FEATURES_CTE} select * from features order by customerID limit 5"
+
+ORDERS_ONE_HOT_SQL = """
+select o_orderkey,
+  coalesce(cast(o_orderstatus = 'F' as bigint), 0) as o_orderstatus_F,
+  coalesce(cast(o_orderstatus = 'O' as bigint), 0) as o_orderstatus_O,
+  coalesce(cast(o_orderstatus = 'P' as bigint), 0) as o_orderstatus_P,
+  coalesce(cast(o_orderpriority = '1-URGENT' as bigint), 0) as o_orderpriority_1_URGENT,
+  coalesce(cast(o_orderpriority = '2-HIGH' as bigint), 0) as o_orderpriority_2_HIGH,
+  coalesce(cast(o_orderpriority = '3-MEDIUM' as bigint), 0) as o_orderpriority_3_MEDIUM,
+  coalesce(cast(o_orderpriority = '4-NOT SPECIFIED' as bigint), 0) as o_orderpriority_4_NOTSPECIFIED,
+  coalesce(cast(o_orderpriority = '5-LOW' as bigint), 0) as o_orderpriority_5_LOW
+from orders
+"""

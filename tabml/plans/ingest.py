@@ -137,3 +137,122 @@ def clean_names(spark: SparkSession, root: str) -> DataFrame:
 def one_hot_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Fitted one-hot vocabulary of the 15 category columns over the bronze rows."""
     return FE.fit_vocabulary(bronze_rows(spark, root), S.CATEGORY_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) stating what the ingest queries return over the
+# raw tables registered under their own names; tests compare each query with it.
+
+def _sql_trim(c: str) -> str:
+    return f"nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _sql_canonical(c: str, allowed: list[str]) -> str:
+    whens = " ".join(f"when '{v.lower()}' then '{v}'" for v in allowed)
+    return f"(case lower({_sql_trim(c)}) {whens} end)"
+
+
+def _sql_decimal(c: str) -> str:
+    return f"(case when regexp_full_match({_sql_trim(c)}, '{DECIMAL_PATTERN[1:-1]}') then try_cast({_sql_trim(c)} as double) end)"
+
+
+def _sql_typed(c: str) -> str:
+    if c == S.KEY:
+        return f"upper({_sql_trim(c)})"
+    if c in S.NUMERIC_COLUMNS:
+        return _sql_decimal(c)
+    if c in S.CATEGORY_VALUES:
+        return _sql_canonical(c, S.CATEGORY_VALUES[c])
+    return _sql_canonical(c, S.LABEL_VALUES)
+
+
+def _sql_problem(c: str) -> str:
+    if c in (S.KEY, S.LABEL_RAW):
+        return f"case when {_sql_typed(c)} is null then '{c}' end"
+    return f"case when {_sql_trim(c)} is not null and {_sql_typed(c)} is null then '{c}' end"
+
+
+BRONZE_SELECT_SQL = (
+    "select "
+    + ", ".join(f"{_sql_typed(c)} as {c}" for c in S.CUSTOMER_COLUMNS)
+    + ", src_file, src_row, extracted_at, landed_at from customer_extract"
+)
+PROBLEMS_SQL = "list_filter([" + ", ".join(_sql_problem(c) for c in sorted(S.CUSTOMER_COLUMNS)) + "], lambda x: x is not null)"
+
+BRONZE_INGEST_SQL = BRONZE_SELECT_SQL
+
+EXTRACT_QUARANTINE_SQL = f"""
+select src_file, src_row, customerID, problems from (
+  select src_file, src_row, customerID, {PROBLEMS_SQL} as problems from customer_extract
+) where len(problems) > 0
+"""
+
+EXTRACT_FILE_AUDIT_SQL = f"""
+with f as (
+  select src_file, src_row, upper({_sql_trim('customerID')}) as account,
+         len({PROBLEMS_SQL}) > 0 as invalid, extracted_at, landed_at
+  from customer_extract
+)
+select src_file, count(*) as rows, count(distinct src_row) as distinct_rows,
+       count(*) - count(distinct src_row) as repeated_rows,
+       cast(sum(case when invalid then 1 else 0 end) as bigint) as invalid_rows,
+       count(distinct account) as accounts, max(extracted_at) as extracted_at, max(landed_at) as landed_at,
+       (epoch_us(max(landed_at)) - epoch_us(max(extracted_at))) / 3.6e9 as lag_hours,
+       ends_with(src_file, '_resend.csv') as resend
+from f group by src_file
+"""
+
+MAP_LABEL_SQL = """
+select src_file, src_row, cast(case churnString when 'Yes' then 1 when 'No' then 0 end as integer) as churn
+from customer_extract
+"""
+
+
+def _clean_name_sql(col_sql: str, value_sql: str) -> str:
+    return f"replace(replace(replace({col_sql} || '_' || {value_sql}, ' ', ''), '(', '-'), ')', '')"
+
+
+_UNPIVOT_RAW = " union all ".join(
+    f"select '{c}' as source_column, {c} as value from customer_extract where {c} is not null" for c in S.CATEGORY_COLUMNS
+)
+
+CLEAN_NAMES_SQL = f"""
+with v as (select source_column, value, count(*) as rows from ({_UNPIVOT_RAW}) group by all),
+n as (select *, {_clean_name_sql('source_column', 'value')} as feature_name from v)
+select source_column, value, feature_name, rows,
+       count(*) over (partition by source_column, lower(feature_name)) > 1 as collides
+from n
+"""
+
+_UNPIVOT_BRONZE = " union all ".join(
+    f"select '{c}' as source_column, {c} as value from bronze where {c} is not null" for c in S.CATEGORY_COLUMNS
+)
+_LISTED = " union all ".join(f"select '{c}' as source_column" for c in S.CATEGORY_COLUMNS)
+
+ONE_HOT_VOCABULARY_SQL = f"""
+with bronze as ({BRONZE_SELECT_SQL}),
+seen as (select source_column, list_sort(list(distinct value)) as vals from ({_UNPIVOT_BRONZE}) group by source_column)
+select l.source_column, coalesce(s.vals, []::varchar[]) as vals,
+       list_transform(coalesce(s.vals, []::varchar[]), lambda x: {_clean_name_sql('l.source_column', 'x')}) as feature_names
+from ({_LISTED}) l left join seen s using (source_column)
+"""
+
+
+def _sql_whole_or_decimal(c: str) -> str:
+    t = _sql_trim(c)
+    return (
+        f"select '{c}' as column_name, count({t}) as n, "
+        f"count(*) filter (where {t} is not null and not regexp_full_match({t}, '{WHOLE_PATTERN[1:-1]}')) as nw, "
+        f"count(*) filter (where regexp_full_match({t}, '{WHOLE_PATTERN[1:-1]}') and try_cast({t} as integer) is null) as ni, "
+        f"count(*) filter (where regexp_full_match({t}, '{WHOLE_PATTERN[1:-1]}') and try_cast({t} as bigint) is null) as nl, "
+        f"count(*) filter (where {t} is not null and not regexp_full_match({t}, '{DECIMAL_PATTERN[1:-1]}')) as nd "
+        f"from customer_extract"
+    )
+
+
+CSV_SCAN_INFERRED_SQL = (
+    "select column_name, case when n = 0 then 'string' when nw = 0 and ni = 0 then 'int' "
+    "when nw = 0 and nl = 0 then 'bigint' when nd = 0 then 'double' else 'string' end as inferred_type, "
+    "n as non_empty from ("
+    + " union all ".join(_sql_whole_or_decimal(c) for c in S.CUSTOMER_COLUMNS)
+    + ")"
+)
