@@ -120,6 +120,8 @@ def approx_auc(rows: DataFrame, by: list[str] = VERSION, buckets: int = 10_000)
 
 def classification_metrics(rows: DataFrame, by: list[str] = VERSION) -> DataFrame:
     """Confusion counts, accuracy, precision, recall, F1 (class 1 positive), log loss and exact ROC AUC."""
+    if not by:
+        return classification_metrics(rows.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
     y = F.col("label")
     pred = F.col("predictions")
     p = F.least(F.greatest(F.col("score"), F.lit(1e-15)), F.lit(1 - 1e-15))
