@@ -209,3 +209,44 @@ select o_orderkey,
   coalesce(cast(o_orderpriority = '5-LOW' as bigint), 0) as o_orderpriority_5_LOW
 from orders
 """
+
+
+class FeatureStore(VersionedStore):
+    """Bronze snapshot, processed-file ledger and feature table, committed together per merge.
+
+    Writing all three into one version folder means a stop between the bronze
+    merge and the feature rewrite can never leave them out of step.
+    """
+
+    def merge(self, raw: DataFrame) -> DataFrame:
+        """Merge unprocessed extract files; rewrite features only for accounts whose snapshot changed."""
+        ledger = self.read("files")
+        fresh = raw if ledger is None else raw.join(ledger, "src_file", "left_anti")
+        files = fresh.select("src_file").distinct()
+        if not files.limit(1).collect():
+            return self.read("features") if self.latest() else FE.churn_features(self.spark.createDataFrame([], S.BRONZE_SCHEMA))
+        old_snapshot = self.read("snapshot")
+        old_features = self.read("features")
+        typed = X.type_extract(fresh)
+        merged_in = typed if old_snapshot is None else old_snapshot.unionByName(typed)
+        folder = self.next_version()
+        FE.latest_snapshot(merged_in).write.parquet(f"{folder}/snapshot")
+        snapshot = self.spark.read.parquet(f"{folder}/snapshot")
+        ident = [S.KEY, "src_file", "src_row"]
+        changed = snapshot if old_snapshot is None else snapshot.join(old_snapshot.select(*ident), ident, "left_anti")
+        changed_keys = changed.select(S.KEY)
+        rebuilt = FE.churn_features(changed)
+        kept = None if old_features is None else old_features.join(changed_keys, S.KEY, "left_anti")
+        features = rebuilt if kept is None else kept.unionByName(rebuilt)
+        tables.check_keys(features, [S.KEY])
+        features.write.parquet(f"{folder}/features")
+        (files if ledger is None else ledger.unionByName(files).distinct()).write.parquet(f"{folder}/files")
+        X.quarantine_rows(fresh).write.parquet(f"{folder}/quarantine")
+        self.commit(folder)
+        return self.read("features")
+
+
+def feature_table_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Bring a fresh feature store up to date with every landed extract file."""
+    store = FeatureStore(spark, new_run_dir(spark, "feature_upsert"))
+    return store.merge(raw_extract(spark, root))
