@@ -11,9 +11,13 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# ASCII white space trimmed from text fields: space, tab, newline, carriage return, vertical tab, form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_blank(c: Column) -> Column:
     """Trim surrounding white space; an empty result becomes null."""
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    t = F.trim(c, F.lit(WHITESPACE))
     return F.when(t != "", t)
 
 

@@ -17,15 +17,23 @@ VERSION = ["model_name", "version"]
 AUC_BUCKETS = 1 << 16
 
 
-def distinct_predictions(log: DataFrame) -> DataFrame:
-    """Distinct logged rows; rows equal in (run_id, customerID) are copies of one another."""
-    return log.dropDuplicates(["run_id", S.KEY])
+SCORED_COLUMNS = ["run_id", S.KEY, "model_name", "version", "score", "predictions"]
+
+
+def distinct_predictions(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct logged rows over ``columns`` (which must hold run_id and customerID).
+
+    Rows equal in (run_id, customerID) are copies, so a plain distinct over the
+    needed columns equals dropping duplicates by that pair, and it runs as a
+    hash aggregation keyed by the columns.
+    """
+    return (log.select(*columns) if columns else log).distinct()
 
 
 def labelled(log: DataFrame, features: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Distinct logged rows whose key is in the feature table, with that account's label."""
     cols = [S.KEY, F.col(S.LABEL).alias("label")] + [F.col(c) for c in (extra or [])]
-    return distinct_predictions(log).join(features.select(*cols), S.KEY, "inner")
+    return distinct_predictions(log, SCORED_COLUMNS).join(features.select(*cols), S.KEY, "inner")
 
 
 def _ratio(num: Column, den: Column) -> Column:

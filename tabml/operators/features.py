@@ -29,16 +29,18 @@ class NameCollision(ValueError):
 def latest_snapshot(bronze: DataFrame, key: str = S.KEY, order: list[str] = SNAPSHOT_ORDER) -> DataFrame:
     """One row per non-null key: the row with the greatest ``order`` tuple.
 
-    A max over a struct led by the ordering columns is a partial aggregate, so a
-    key holding a large share of rows is reduced on the map side before the shuffle.
+    Each column is a ``max_by`` over the ordering tuple: a partial aggregate, so a
+    key holding a large share of rows is reduced on the map side before the
+    shuffle, and a separate aggregate per column, so Catalyst drops the columns a
+    downstream query never reads (and their typing) all the way to the scan.
+    Ties on the ordering tuple are copies of one row, so the columns agree.
     """
-    payload = [c for c in bronze.columns if c not in order and c != key]
-    best = F.max(F.struct(*[F.col(c) for c in order + payload])).alias("_best")
+    ordering = F.struct(*[F.col(c) for c in order])
     return (
         bronze.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(best)
-        .select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in bronze.columns])
+        .agg(*[F.max_by(c, ordering).alias(c) for c in bronze.columns if c != key])
+        .select(*bronze.columns)
     )
 
 

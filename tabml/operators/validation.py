@@ -41,7 +41,7 @@ def _names_array(names: list[str]) -> Column:
 
 def check_predicts(versions: DataFrame, log: DataFrame) -> DataFrame:
     """scored_rows, failed_rows (null prediction or NaN score) and predicts per version."""
-    rows = EV.distinct_predictions(log)
+    rows = EV.distinct_predictions(log, EV.SCORED_COLUMNS)
     failed = F.col("predictions").isNull() | (F.col("score").isNotNull() & F.isnan("score"))
     per = rows.groupBy(*VERSION).agg(
         F.count(F.lit(1)).alias("scored_rows"), F.count_if(failed).alias("failed_rows")

@@ -58,7 +58,7 @@ def approx_auc_by_version(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate score deciles of each version's distinct logged rows."""
-    return EV.score_quantiles(EV.distinct_predictions(prediction_log(spark, root)), DECILES)
+    return EV.score_quantiles(EV.distinct_predictions(prediction_log(spark, root), EV.SCORED_COLUMNS), DECILES)
 
 
 def approx_distinct_scored_accounts(spark: SparkSession, root: str) -> DataFrame:

@@ -143,7 +143,7 @@ def one_hot_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 # raw tables registered under their own names; tests compare each query with it.
 
 def _sql_trim(c: str) -> str:
-    return f"nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+    return f"nullif(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), '')"
 
 
 def _sql_canonical(c: str, allowed: list[str]) -> str:

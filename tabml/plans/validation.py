@@ -33,7 +33,7 @@ def checks(spark: SparkSession, root: str, versions: DataFrame | None = None) ->
     features = feature_rows(spark, root)
     runs = training_runs(spark, root)
     artifacts = read_table(spark, root, "run_artifacts")
-    labelled = EV.distinct_predictions(log).join(features.withColumn("label", F.col(S.LABEL)), S.KEY, "inner")
+    labelled = EV.distinct_predictions(log, EV.SCORED_COLUMNS).join(features.withColumn("label", F.col(S.LABEL)), S.KEY, "inner")
     return {
         "predicts": VA.check_predicts(versions, log),
         "signature": VA.check_signature(versions, S.FEATURE_COLUMNS, S.MODEL_INPUTS),
