@@ -21,7 +21,7 @@ from tabml.session import workspace
 
 INPUTS = S.MODEL_INPUTS
 # Settings of the generated boosted-tree baseline trial.
-BOOSTED_SETTINGS = dict(maxDepth=8, stepSize=0.008098, subsamplingRate=0.1204, minInstancesPerNode=3, seed=520692802, maxIter=100)
+BOOSTED_SETTINGS = dict(maxDepth=8, stepSize=0.008098, subsample=0.1204, minChildWeight=3.0, seed=520692802, maxIter=100)
 SEARCH_BUDGET_S = 300
 SLICE_TAG = ",".join(S.SLICE_COLUMNS)
 
@@ -73,7 +73,10 @@ def holdout_tree_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boosted_pipeline():
-    return TR.pipeline(INPUTS, TR.boosted(**BOOSTED_SETTINGS), impute=True, scale=True, hash_key=S.KEY)
+    from tabml.operators.boosting import NewtonBoostedClassifier
+
+    classifier = NewtonBoostedClassifier(featuresCol="features", labelCol="label", **BOOSTED_SETTINGS)
+    return TR.pipeline(INPUTS, classifier, impute=True, scale=True, hash_key=S.KEY)
 
 
 def fit_boosted_baseline(spark: SparkSession, root: str):
@@ -258,23 +261,63 @@ SHAP_COALITIONS = 128
 SHAP_SEED = 520692802
 
 
-def shapley_values(spark: SparkSession, root: str) -> DataFrame:
-    """Kernel SHAP of the boosted baseline's predicted class for every val row, 100 background rows."""
+def explain_boosted(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Kernel SHAP of the boosted baseline's predicted class for every val row, 100 background rows.
+
+    Imputation and scaling act column by column, so coalition rows are built
+    from already scaled example and background values, and each example's key
+    hash vector is computed once and carried along; per generated row only the
+    vector assembly and the trees run.
+    """
+    from pyspark.ml import PipelineModel
+
     from tabml.operators import explain as XP
 
     model, split, data, _, _ = fit_boosted_baseline(spark, root)
-    background = SA.sample_n(FP.feature_rows(spark, root), S.KEY, 100, FP.SAMPLE_SEED).select(*INPUTS).collect()
-    bg = [[float(r[c]) for c in INPUTS] for r in background]
-    examples = data.where("split = 'val'").select(S.KEY, *INPUTS)
+    stages = model.stages
+    per_column, assemble, key_stages, final = stages[:2], stages[2], stages[3:7], stages[7:]
+    scale = PipelineModel(stages=per_column)
+    background = SA.sample_n(TR.labelled_frame(FP.feature_rows(spark, root), INPUTS, keep=[S.KEY]), S.KEY, 100, FP.SAMPLE_SEED)
+    bg = [[float(r[c]) for c in INPUTS] for r in scale.transform(background).select(*INPUTS).collect()]
+    val = data.where("split = 'val'")
+    examples = PipelineModel(stages=key_stages).transform(scale.transform(val)).select(S.KEY, "_kh_scaled", *INPUTS)
+    rest = PipelineModel(stages=[assemble, *final])
 
     def value(hybrid: DataFrame) -> DataFrame:
-        return model.transform(hybrid).withColumn("value", F.col("prediction").cast("double"))
+        return rest.transform(hybrid).withColumn("value", F.col("prediction").cast("double"))
+
+    out = XP.kernel_shap(examples, bg, INPUTS, value, SHAP_COALITIONS, SHAP_SEED, passthrough=["_kh_scaled"])
+    return out, split
+
+
+def shapley_values(spark: SparkSession, root: str) -> DataFrame:
+    """Per val row and input: the Shapley value of the boosted baseline's predicted class.
 
-    return XP.kernel_shap(examples, bg, INPUTS, value, SHAP_COALITIONS, SHAP_SEED)
+    The rows are also stored in the workspace, keyed by the input folder, for
+    the importance ranking to reuse.
+    """
+    from tabml.session import new_run_dir
+
+    path = new_run_dir(spark, "shapley_values")
+    phis, split = explain_boosted(spark, root)
+    phis.write.parquet(path)
+    split.unpersist()
+    spark.createDataFrame([(root, path)], "root string, path string").write.mode("append").parquet(
+        f"{workspace(spark)}/explanations"
+    )
+    return spark.read.parquet(path)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """The boosted baseline's 45 inputs ranked by mean absolute Shapley value over the val rows."""
+    """The boosted baseline's 45 inputs ranked by mean absolute Shapley value over the val rows.
+
+    Uses the latest stored Shapley rows for the same input folder, computing them when none exist.
+    """
     from tabml.operators import explain as XP
 
-    return XP.importance(shapley_values(spark, root))
+    try:
+        stored = spark.read.parquet(f"{workspace(spark)}/explanations").where(F.col("root") == root).collect()
+    except Exception:
+        stored = []
+    phis = spark.read.parquet(stored[-1]["path"]) if stored else shapley_values(spark, root)
+    return XP.importance(phis)
