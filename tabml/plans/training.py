@@ -79,14 +79,43 @@ def boosted_pipeline():
     return TR.pipeline(INPUTS, classifier, impute=True, scale=True, hash_key=S.KEY)
 
 
-def fit_boosted_baseline(spark: SparkSession, root: str):
-    """Fit the boosted baseline on stratified train rows; returns (model, split frame, run id, path)."""
+def _index_path(spark: SparkSession) -> str:
+    return f"{workspace(spark)}/model_index"
+
+
+def saved_for(spark: SparkSession, name: str, root: str) -> str | None:
+    """Path of the latest unit saved under ``name`` from the tables at ``root``, if any."""
+    try:
+        rows = spark.read.parquet(_index_path(spark)).where((F.col("name") == name) & (F.col("root") == root))
+        row = rows.orderBy(F.col("saved_at").desc()).first()
+    except Exception:
+        return None
+    return row["path"] if row else None
+
+
+def index_model(spark: SparkSession, name: str, root: str, path: str) -> None:
+    spark.createDataFrame(
+        [(name, root, path, dt.datetime.now(dt.timezone.utc))], "name string, root string, path string, saved_at timestamp"
+    ).write.mode("append").parquet(_index_path(spark))
+
+
+def fit_boosted_baseline(spark: SparkSession, root: str, reuse: bool = False):
+    """The boosted baseline on stratified train rows: (model, split frame, inputs frame, run id, path).
+
+    With ``reuse``, the unit the baseline job last saved for the same tables is
+    loaded instead of fitting a new one; the split is recomputed (it is repeatable).
+    """
     rows = FP.feature_rows(spark, root)
     split = SA.split(rows, S.KEY, 0.25, FP.STRATIFIED_SPLIT_SEED, ("train", "val"), stratify=S.LABEL).persist()
     data = TR.labelled_frame(split, INPUTS, keep=[S.KEY, "split"])
+    saved = saved_for(spark, "churn_boosted_baseline", root) if reuse else None
+    if saved:
+        model, meta = TR.load_model(saved)
+        return model, split, data, meta["run_id"], saved
     model = boosted_pipeline().fit(data.where("split = 'train'"))
     run_id = TR.new_run_id()
     path = TR.save_model(model, model_dir(spark, "churn_boosted_baseline", run_id), {"inputs": INPUTS, "run_id": run_id})
+    index_model(spark, "churn_boosted_baseline", root, path)
     return model, split, data, run_id, path
 
 
@@ -108,7 +137,7 @@ def boosted_baseline_job(spark: SparkSession, root: str) -> DataFrame:
 def logistic_unit(n_rows: int):
     """Population scaling then L2 logistic regression minimising sum(log loss) + ||w||^2 / 2."""
     lr = TR.logistic(regParam=1.0 / n_rows, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                     maxIter=1000, tol=1e-12)
+                     maxIter=500, tol=1e-10)
     return TR.pipeline(INPUTS, lr, scale=True)
 
 
@@ -264,29 +293,53 @@ SHAP_SEED = 520692802
 def explain_boosted(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Kernel SHAP of the boosted baseline's predicted class for every val row, 100 background rows.
 
+    The model is the one the baseline job saved for these tables (fitted first when none is saved).
+
     Imputation and scaling act column by column, so coalition rows are built
-    from already scaled example and background values, and each example's key
-    hash vector is computed once and carried along; per generated row only the
-    vector assembly and the trees run.
+    from already scaled example and background values. Each example's key-hash
+    slot is computed once. The trees are read into flat arrays, and each task
+    scores its examples' coalition rows with them in NumPy, so the
+    examples x coalitions x background rows never leave their task.
     """
     from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
 
     from tabml.operators import explain as XP
+    from tabml.operators.boosting import ensemble_arrays, ensemble_margin
 
-    model, split, data, _, _ = fit_boosted_baseline(spark, root)
+    model, split, data, _, _ = fit_boosted_baseline(spark, root, reuse=True)
     stages = model.stages
-    per_column, assemble, key_stages, final = stages[:2], stages[2], stages[3:7], stages[7:]
-    scale = PipelineModel(stages=per_column)
+    scale = PipelineModel(stages=stages[:2])
+    key_stages, booster = stages[3:7], stages[-1]
     background = SA.sample_n(TR.labelled_frame(FP.feature_rows(spark, root), INPUTS, keep=[S.KEY]), S.KEY, 100, FP.SAMPLE_SEED)
     bg = [[float(r[c]) for c in INPUTS] for r in scale.transform(background).select(*INPUTS).collect()]
     val = data.where("split = 'val'")
-    examples = PipelineModel(stages=key_stages).transform(scale.transform(val)).select(S.KEY, "_kh_scaled", *INPUTS)
-    rest = PipelineModel(stages=[assemble, *final])
+    hashed = PipelineModel(stages=key_stages).transform(scale.transform(val))
+    examples = hashed.select(
+        S.KEY, *INPUTS,
+        F.col("_kh_bucket").cast("int").alias("_hb"),
+        vector_to_array("_kh_scaled")[F.col("_kh_bucket").cast("int")].alias("_hv"),
+    )
+    trees, eta, depth = ensemble_arrays(booster)
+    n_inputs = len(INPUTS)
+
+    def make_predict():
+        import numpy as np
+
+        def predict(x, extra):
+            hb, hv = int(extra["_hb"]), float(extra["_hv"])
+
+            def feature_value(f):
+                rows = np.arange(len(x))
+                inside = np.clip(f, 0, n_inputs - 1)
+                hashed_value = np.where(f - n_inputs == hb, hv, 0.0)
+                return np.where(f < n_inputs, x[rows, inside], hashed_value)
+
+            return (ensemble_margin(trees, eta, depth, len(x), feature_value) > 0).astype("float64")
 
-    def value(hybrid: DataFrame) -> DataFrame:
-        return rest.transform(hybrid).withColumn("value", F.col("prediction").cast("double"))
+        return predict
 
-    out = XP.kernel_shap(examples, bg, INPUTS, value, SHAP_COALITIONS, SHAP_SEED, passthrough=["_kh_scaled"])
+    out = XP.kernel_shap_in_tasks(examples, bg, INPUTS, make_predict, SHAP_COALITIONS, SHAP_SEED, extras=["_hb", "_hv"])
     return out, split
 
 

@@ -65,3 +65,13 @@ def test_verdict(spark):
     slices = spark.createDataFrame([("m", 1, "none"), ("m", 2, "fail")], key + ", demo_test string")
     out = {r.version: (r.verdict, r.failed_checks) for r in VA.verdict(predicts, signature, slices, docs).collect()}
     assert out == {1: ("approve", []), 2: ("reject", ["demo_test", "predicts"]), 3: ("approve", [])}
+
+
+def test_validation_job_decides_each_request_once(spark, sf001, tmp_path):
+    from tabml.plans import validation as V
+
+    store = str(tmp_path / "validation")
+    first = V.validate_requests(spark, sf001, store).collect()
+    again = V.validate_requests(spark, sf001, store).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert len({r.event_id for r in again}) == len(again)
