@@ -27,6 +27,10 @@ STRATIFIED_SPLIT_SEED = 520692802
 SAMPLE_SEED = 520692802
 
 
+def _quarantine(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.size("problems") > 0).select("src_file", "src_row", F.col("raw_customerID").alias(S.KEY), "problems")
+
+
 class BronzeStore(VersionedStore):
     """Current bronze snapshot (one row per account), processed-file ledger and quarantine."""
 
@@ -38,18 +42,21 @@ class BronzeStore(VersionedStore):
         """
         ledger = self.read("files")
         fresh = raw if ledger is None else raw.join(ledger, "src_file", "left_anti")
-        files = fresh.select("src_file").distinct()
+        flagged = X.type_and_flag(fresh).persist()
+        files = flagged.select("src_file").distinct()
         if not files.limit(1).collect():
+            flagged.unpersist()
             return self.read("snapshot") if self.latest() else self.spark.createDataFrame([], S.BRONZE_SCHEMA)
-        typed = X.type_extract(fresh)
+        typed = flagged.select(*[f.name for f in S.BRONZE_SCHEMA.fields])
         current = self.read("snapshot")
         merged_in = typed if current is None else current.unionByName(typed)
         folder = self.next_version()
         FE.latest_snapshot(merged_in).write.parquet(f"{folder}/snapshot")
         ledger_next = files if ledger is None else ledger.unionByName(files).distinct()
         ledger_next.write.parquet(f"{folder}/files")
-        X.quarantine_rows(fresh).write.parquet(f"{folder}/quarantine")
+        _quarantine(flagged).write.parquet(f"{folder}/quarantine")
         self.commit(folder)
+        flagged.unpersist()
         return self.read("snapshot")
 
 
@@ -227,12 +234,14 @@ class FeatureStore(VersionedStore):
         """Merge unprocessed extract files; rewrite features only for accounts whose snapshot changed."""
         ledger = self.read("files")
         fresh = raw if ledger is None else raw.join(ledger, "src_file", "left_anti")
-        files = fresh.select("src_file").distinct()
+        flagged = X.type_and_flag(fresh).persist()
+        files = flagged.select("src_file").distinct()
         if not files.limit(1).collect():
+            flagged.unpersist()
             return self.read("features") if self.latest() else FE.churn_features(self.spark.createDataFrame([], S.BRONZE_SCHEMA))
         old_snapshot = self.read("snapshot")
         old_features = self.read("features")
-        typed = X.type_extract(fresh)
+        typed = flagged.select(*[f.name for f in S.BRONZE_SCHEMA.fields])
         merged_in = typed if old_snapshot is None else old_snapshot.unionByName(typed)
         folder = self.next_version()
         FE.latest_snapshot(merged_in).write.parquet(f"{folder}/snapshot")
@@ -246,8 +255,9 @@ class FeatureStore(VersionedStore):
         tables.check_keys(features, [S.KEY])
         features.write.parquet(f"{folder}/features")
         (files if ledger is None else ledger.unionByName(files).distinct()).write.parquet(f"{folder}/files")
-        X.quarantine_rows(fresh).write.parquet(f"{folder}/quarantine")
+        _quarantine(flagged).write.parquet(f"{folder}/quarantine")
         self.commit(folder)
+        flagged.unpersist()
         return self.read("features")
 
 

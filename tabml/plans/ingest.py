@@ -29,14 +29,29 @@ def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
     return X.type_extract(raw_extract(spark, root))
 
 
+def publish_quarantine(spark: SparkSession, flagged: DataFrame, base: str) -> DataFrame:
+    """Overwrite and register the quarantine table beside bronze from typed-and-flagged rows."""
+    path = f"{base}/bronze_quarantine"
+    quarantine = flagged.where(F.size("problems") > 0).select(
+        "src_file", "src_row", F.col("raw_customerID").alias(S.KEY), "problems"
+    )
+    tables.overwrite(quarantine, path)
+    tables.publish(spark, QUARANTINE_TABLE, path, comment="Extract rows that failed validation")
+    return spark.table(QUARANTINE_TABLE)
+
+
 def publish_bronze(spark: SparkSession, raw: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
-    """Overwrite and register the bronze table and its quarantine table beside it."""
-    bronze_path, quarantine_path = f"{base}/bronze_customers", f"{base}/bronze_quarantine"
-    tables.overwrite(X.type_extract(raw), bronze_path)
-    tables.overwrite(X.quarantine_rows(raw), quarantine_path)
+    """Overwrite and register the bronze table and its quarantine table beside it.
+
+    Rows are typed and flagged in one pass, kept for the two writes, then released.
+    """
+    flagged = X.type_and_flag(raw).persist()
+    bronze_path = f"{base}/bronze_customers"
+    tables.overwrite(flagged.select(*[f.name for f in S.BRONZE_SCHEMA.fields]), bronze_path)
     tables.publish(spark, BRONZE_TABLE, bronze_path, comment="Typed rows of the monthly customer extracts")
-    tables.publish(spark, QUARANTINE_TABLE, quarantine_path, comment="Extract rows that failed validation")
-    return spark.table(BRONZE_TABLE), spark.table(QUARANTINE_TABLE)
+    quarantine = publish_quarantine(spark, flagged, base)
+    flagged.unpersist()
+    return spark.table(BRONZE_TABLE), quarantine
 
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -46,9 +61,8 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Extract rows failing validation, with the sorted names of their failing fields."""
-    _, quarantine = publish_bronze(spark, raw_extract(spark, root), f"{workspace(spark)}/churn")
-    return quarantine
+    """Extract rows failing validation, with the sorted names of their failing fields, written beside bronze."""
+    return publish_quarantine(spark, X.type_and_flag(raw_extract(spark, root)), f"{workspace(spark)}/churn")
 
 
 def extract_file_audit(spark: SparkSession, root: str) -> DataFrame:

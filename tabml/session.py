@@ -51,6 +51,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that arrives in fewer partitions than the cluster has cores.
+
+    A table stored as one small file is read as a single task, which would run
+    all per-row typing on one core; a wide input (many files or row groups) is
+    left as it is, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<root>/<name>.parquet``, spread over the cluster's cores."""
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
