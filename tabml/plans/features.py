@@ -66,7 +66,13 @@ def current_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The churn feature rows of the current bronze snapshot, as a plan (nothing written)."""
+    """The churn feature rows of the current bronze snapshot.
+
+    Reads the published feature table when it was built from the same tables in
+    this catalog; otherwise derives the rows as a plan from the extracts.
+    """
+    if tables.table_properties(spark, FEATURE_TABLE).get("source_root") == root:
+        return spark.table(FEATURE_TABLE)
     return FE.churn_features(current_bronze(spark, root))
 
 
@@ -78,9 +84,10 @@ def bronze_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Build the feature table from current bronze, refuse bad keys, publish it with key and description."""
-    rows = feature_rows(spark, root)
+    rows = FE.churn_features(current_bronze(spark, root))
     return tables.write_feature_table(
-        rows, FEATURE_TABLE, [S.KEY], FEATURE_DESCRIPTION, f"{workspace(spark)}/churn/churn_features"
+        rows, FEATURE_TABLE, [S.KEY], FEATURE_DESCRIPTION, f"{workspace(spark)}/churn/churn_features",
+        properties={"source_root": root},
     )
 
 

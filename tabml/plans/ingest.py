@@ -29,12 +29,9 @@ def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
     return X.type_extract(raw_extract(spark, root))
 
 
-def publish_quarantine(spark: SparkSession, flagged: DataFrame, base: str) -> DataFrame:
-    """Overwrite and register the quarantine table beside bronze from typed-and-flagged rows."""
+def publish_quarantine(spark: SparkSession, quarantine: DataFrame, base: str) -> DataFrame:
+    """Overwrite and register the quarantine table beside bronze."""
     path = f"{base}/bronze_quarantine"
-    quarantine = flagged.where(F.size("problems") > 0).select(
-        "src_file", "src_row", F.col("raw_customerID").alias(S.KEY), "problems"
-    )
     tables.overwrite(quarantine, path)
     tables.publish(spark, QUARANTINE_TABLE, path, comment="Extract rows that failed validation")
     return spark.table(QUARANTINE_TABLE)
@@ -49,7 +46,10 @@ def publish_bronze(spark: SparkSession, raw: DataFrame, base: str) -> tuple[Data
     bronze_path = f"{base}/bronze_customers"
     tables.overwrite(flagged.select(*[f.name for f in S.BRONZE_SCHEMA.fields]), bronze_path)
     tables.publish(spark, BRONZE_TABLE, bronze_path, comment="Typed rows of the monthly customer extracts")
-    quarantine = publish_quarantine(spark, flagged, base)
+    cached_quarantine = flagged.where(F.size("problems") > 0).select(
+        "src_file", "src_row", F.col("raw_customerID").alias(S.KEY), "problems"
+    )
+    quarantine = publish_quarantine(spark, cached_quarantine, base)
     flagged.unpersist()
     return spark.table(BRONZE_TABLE), quarantine
 
@@ -62,7 +62,7 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Extract rows failing validation, with the sorted names of their failing fields, written beside bronze."""
-    return publish_quarantine(spark, X.type_and_flag(raw_extract(spark, root)), f"{workspace(spark)}/churn")
+    return publish_quarantine(spark, X.quarantine_rows(raw_extract(spark, root)), f"{workspace(spark)}/churn")
 
 
 def extract_file_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -76,12 +76,20 @@ def type_extract(raw: DataFrame) -> DataFrame:
     )
 
 
+def keep_with_problems(rows: DataFrame, problems: Column, columns: list[Column]) -> DataFrame:
+    """Rows whose problem list is non-empty, with ``columns`` and ``problems``.
+
+    Emitted by inlining a one-record array filtered on its own problem list, so
+    the list is computed once per row (a plain filter would be pushed below the
+    projection and compute it twice).
+    """
+    record = F.struct(*columns, problems.alias("problems"))
+    return rows.select(F.inline(F.filter(F.array(record), lambda r: F.size(r["problems"]) > 0)))
+
+
 def quarantine_rows(raw: DataFrame) -> DataFrame:
     """Raw rows with at least one problem: src_file, src_row, the raw key and the sorted problems."""
-    return (
-        raw.select("src_file", "src_row", S.KEY, problem_columns(raw).alias("problems"))
-        .where(F.size("problems") > 0)
-    )
+    return keep_with_problems(raw, problem_columns(raw), [F.col("src_file"), F.col("src_row"), F.col(S.KEY)])
 
 
 def type_and_flag(raw: DataFrame) -> DataFrame:

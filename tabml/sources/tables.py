@@ -86,19 +86,30 @@ def write_feature_table(
     description: str,
     path: str,
     fmt: str = "parquet",
+    properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Check the keys, overwrite the table's files and register it with its key and description."""
     spark = df.sparkSession
-    check_keys(df, keys)
-    overwrite(df, path, fmt)
-    publish(spark, name, path, fmt, comment=description, properties={"primary_key": ",".join(keys)})
+    rows = df.persist()
+    check_keys(rows, keys)
+    overwrite(rows, path, fmt)
+    props = {"primary_key": ",".join(keys), **(properties or {})}
+    publish(spark, name, path, fmt, comment=description, properties=props)
+    rows.unpersist()
     return spark.table(name)
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """Properties recorded with a table; empty when the table does not exist."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()
+    return {r["key"]: r["value"] for r in rows}
+
+
 def table_keys(spark: SparkSession, name: str) -> list[str]:
     """The primary key recorded with a feature table."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()
-    props = {r["key"]: r["value"] for r in rows}
+    props = table_properties(spark, name)
     return [k for k in props.get("primary_key", "").split(",") if k]
 
 
