@@ -186,3 +186,29 @@ def score_quantiles(rows: DataFrame, qs: list[float], by: list[str] = VERSION, a
         *by,
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("score"))),
     )
+
+
+def score_drift(rows: DataFrame, bins: int = 10, floor: float = 1e-4) -> DataFrame:
+    """Population stability index of each run's scores against its version's first run.
+
+    Scores fall into ``bins`` equal-width bins over [0, 1]; bin shares below
+    ``floor`` are raised to it so empty bins stay finite. The baseline run of a
+    version is its earliest (ties to the smallest run_id). Counts per (run, bin)
+    come from one partial aggregation; everything after works on those counts.
+    """
+    good = rows.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    per_bin = good.groupBy(*VERSION, "run_id", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    runs = good.groupBy(*VERSION, "run_id").agg(F.min("scored_at").alias("first_at"), F.count(F.lit(1)).alias("rows"))
+    base = runs.groupBy(*VERSION).agg(F.min(F.struct("first_at", "run_id")).alias("_b")).select(
+        *VERSION, F.col("_b.run_id").alias("baseline_run_id")
+    )
+    grid = F.sequence(F.lit(0), F.lit(bins - 1))
+    full = runs.join(base, VERSION).select(*VERSION, "run_id", "rows", "baseline_run_id", F.explode(grid).alias("bin"))
+    share = per_bin.join(runs.select("run_id", "rows"), "run_id").select("run_id", "bin", (F.col("n") / F.col("rows")).alias("share"))
+    cur = full.join(share, ["run_id", "bin"], "left")
+    ref = share.select(F.col("run_id").alias("baseline_run_id"), "bin", F.col("share").alias("ref_share"))
+    both = cur.join(ref, ["baseline_run_id", "bin"], "left")
+    p = F.greatest(F.coalesce("share", F.lit(0.0)), F.lit(floor))
+    q = F.greatest(F.coalesce("ref_share", F.lit(0.0)), F.lit(floor))
+    return both.groupBy(*VERSION, "run_id", "baseline_run_id", "rows").agg(F.sum((p - q) * F.log(p / q)).alias("psi"))

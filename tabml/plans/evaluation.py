@@ -204,3 +204,28 @@ APPEND_PREDICTIONS_SQL = f"""
 with {DISTINCT_LOG_CTE}
 select run_id, model_name, version, customerID, scored_at, score, predictions from log
 """
+
+
+def score_drift_by_version(spark: SparkSession, root: str) -> DataFrame:
+    """Population stability index of every scoring run against its version's first run."""
+    cols = ["run_id", S.KEY, "model_name", "version", "scored_at", "score"]
+    return EV.score_drift(EV.distinct_predictions(prediction_log(spark, root), cols))
+
+
+SCORE_DRIFT_BY_VERSION_SQL = f"""
+with {DISTINCT_LOG_CTE},
+good as (select * from log where score is not null and not (isnan(score) or (not isfinite(score) and not isinf(score)))),
+runs as (select model_name, version, run_id, min(scored_at) as first_at, count(*) as rows from good group by all),
+base as (select model_name, version, run_id as baseline_run_id from (
+  select *, row_number() over (partition by model_name, version order by first_at, run_id) as rn from runs) where rn = 1),
+bins as (select run_id, cast(least(floor(score * 10), 9) as integer) as bin, count(*) as n from good group by all),
+share as (select b.run_id, b.bin, b.n / r.rows as share from bins b join runs r using (run_id)),
+grid as (select r.model_name, r.version, r.run_id, r.rows, base.baseline_run_id, g.bin
+         from runs r join base using (model_name, version), range(10) g(bin))
+select g.model_name, g.version, g.run_id, g.baseline_run_id, g.rows,
+       sum((greatest(coalesce(c.share, 0), 1e-4) - greatest(coalesce(q.share, 0), 1e-4))
+           * ln(greatest(coalesce(c.share, 0), 1e-4) / greatest(coalesce(q.share, 0), 1e-4))) as psi
+from grid g left join share c on c.run_id = g.run_id and c.bin = g.bin
+left join share q on q.run_id = g.baseline_run_id and q.bin = g.bin
+group by g.model_name, g.version, g.run_id, g.baseline_run_id, g.rows
+"""
