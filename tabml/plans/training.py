@@ -4,7 +4,6 @@ batch scoring, model search, and the monthly retrain that registers the winner."
 from __future__ import annotations
 
 import datetime as dt
-import math
 import time
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabml import schema as S
-from tabml.operators import evaluation as EV
 from tabml.operators import sampling as SA
 from tabml.operators import training as TR
 from tabml.plans import features as FP
