@@ -212,3 +212,13 @@ def score_drift(rows: DataFrame, bins: int = 10, floor: float = 1e-4) -> DataFra
     p = F.greatest(F.coalesce("share", F.lit(0.0)), F.lit(floor))
     q = F.greatest(F.coalesce("ref_share", F.lit(0.0)), F.lit(floor))
     return both.groupBy(*VERSION, "run_id", "baseline_run_id", "rows").agg(F.sum((p - q) * F.log(p / q)).alias("psi"))
+
+
+def slice_calibration(rows: DataFrame, slices: list[str], by: list[str] = VERSION) -> DataFrame:
+    """Per group and slice: rows with a usable score, mean score, observed churn rate and their gap."""
+    good = rows.where(F.col("score").isNotNull() & ~F.isnan("score"))
+    return good.groupBy(*by, *slices).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("churn_rate"),
+    ).withColumn("gap", F.col("mean_score") - F.col("churn_rate"))

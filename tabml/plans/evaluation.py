@@ -229,3 +229,17 @@ from grid g left join share c on c.run_id = g.run_id and c.bin = g.bin
 left join share q on q.run_id = g.baseline_run_id and q.bin = g.bin
 group by g.model_name, g.version, g.run_id, g.baseline_run_id, g.rows
 """
+
+
+def slice_calibration_by_version(spark: SparkSession, root: str) -> DataFrame:
+    """Mean score against observed churn rate per version and (senior, female) slice."""
+    return EV.slice_calibration(labelled_rows(spark, root, S.SLICE_COLUMNS), S.SLICE_COLUMNS)
+
+
+SLICE_CALIBRATION_BY_VERSION_SQL = f"""
+with {LABELLED_CTE}
+select model_name, version, seniorCitizen, gender_Female, count(*) as rows, avg(score) as mean_score,
+       avg(cast(label as double)) as churn_rate, avg(score) - avg(cast(label as double)) as gap
+from lab where score is not null and not (isnan(score) or (not isfinite(score) and not isinf(score)))
+group by model_name, version, seniorCitizen, gender_Female
+"""

@@ -17,6 +17,7 @@ CASES = [
     (E.latest_prediction_per_customer, E.LATEST_PREDICTION_PER_CUSTOMER_SQL),
     (E.append_predictions, E.APPEND_PREDICTIONS_SQL),
     (E.score_drift_by_version, E.SCORE_DRIFT_BY_VERSION_SQL),
+    (E.slice_calibration_by_version, E.SLICE_CALIBRATION_BY_VERSION_SQL),
     (R.decode_events, R.DECODE_EVENTS_SQL),
     (R.event_quarantine, R.EVENT_QUARANTINE_SQL),
     (R.validation_triggers, R.VALIDATION_TRIGGERS_SQL),
