@@ -74,11 +74,13 @@ def validate_requests(spark: SparkSession, root: str, store_path: str) -> DataFr
 
     Each run writes, as one committed version of the store: the decisions (one
     per trigger event, with a comment), the check tags of the validated
-    versions, and the processed event ids, so a rerun skips events already decided.
+    versions, the processed event ids, so a rerun skips events already decided,
+    and the malformed events not quarantined before.
     """
     store = VersionedStore(spark, store_path)
     versions = model_versions(spark, root)
-    triggers = RG.validation_triggers(decoded_events(spark, root), versions)
+    decoded = decoded_events(spark, root)
+    triggers = RG.validation_triggers(decoded, versions)
     done = store.read_all("events")
     fresh = triggers if done is None else triggers.join(done, "event_id", "left_anti")
     if fresh.limit(1).count() > 0:
@@ -98,6 +100,11 @@ def validate_requests(spark: SparkSession, root: str, store_path: str) -> DataFr
         decided.write.parquet(f"{folder}/decisions")
         VA.tag_rows(c["predicts"], c["signature"], c["slices"], c["documentation"]).write.parquet(f"{folder}/tags")
         fresh.select("event_id").write.parquet(f"{folder}/events")
+        quarantined = RG.quarantine(decoded)
+        seen_bad = store.read_all("quarantine")
+        if seen_bad is not None:
+            quarantined = quarantined.join(seen_bad.select("event_id"), "event_id", "left_anti")
+        quarantined.write.parquet(f"{folder}/quarantine")
         store.commit(folder)
     decisions = store.read_all("decisions")
     return decisions
