@@ -31,9 +31,15 @@ def distinct_predictions(log: DataFrame, columns: list[str] | None = None) -> Da
 
 
 def labelled(log: DataFrame, features: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Distinct logged rows whose key is in the feature table, with that account's label."""
+    """Distinct logged rows whose key is in the feature table, with that account's label.
+
+    The log is hash-partitioned by account once: that one shuffle serves both the
+    distinct (whose keys include the account) and the join, and a feature table
+    bucketed by account into as many buckets joins without being shuffled.
+    """
     cols = [S.KEY, F.col(S.LABEL).alias("label")] + [F.col(c) for c in (extra or [])]
-    return distinct_predictions(log, SCORED_COLUMNS).join(features.select(*cols), S.KEY, "inner")
+    rows = log.select(*SCORED_COLUMNS).repartition(S.KEY).distinct()
+    return rows.join(features.select(*cols), S.KEY, "inner")
 
 
 def _ratio(num: Column, den: Column) -> Column:

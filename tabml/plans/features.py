@@ -85,9 +85,10 @@ def bronze_upsert(spark: SparkSession, root: str) -> DataFrame:
 def churn_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Build the feature table from current bronze, refuse bad keys, publish it with key and description."""
     rows = FE.churn_features(current_bronze(spark, root))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return tables.write_feature_table(
         rows, FEATURE_TABLE, [S.KEY], FEATURE_DESCRIPTION, f"{workspace(spark)}/churn/churn_features",
-        properties={"source_root": root},
+        properties={"source_root": root}, buckets=buckets,
     )
 
 

@@ -87,14 +87,35 @@ def write_feature_table(
     path: str,
     fmt: str = "parquet",
     properties: dict[str, str] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Check the keys, overwrite the table's files and register it with its key and description."""
+    """Check the keys, overwrite the table's files and register it with its key and description.
+
+    With ``buckets``, the files are bucketed and sorted by the key, so joins on the
+    key against a side shuffled into as many partitions read this table without
+    shuffling it.
+    """
     spark = df.sparkSession
     rows = df.persist()
     check_keys(rows, keys)
-    overwrite(rows, path, fmt)
     props = {"primary_key": ",".join(keys), **(properties or {})}
-    publish(spark, name, path, fmt, comment=description, properties=props)
+    if buckets:
+        if "." in name:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        (
+            rows.write.mode("overwrite").format(fmt).option("path", path)
+            .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+        )
+        all_props = {"comment": description.replace("'", "\\'"), **props}
+        spark.sql(
+            f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ("
+            + ", ".join(f"'{k}' = '{v}'" for k, v in all_props.items())
+            + ")"
+        )
+    else:
+        overwrite(rows, path, fmt)
+        publish(spark, name, path, fmt, comment=description, properties=props)
     rows.unpersist()
     return spark.table(name)
 
