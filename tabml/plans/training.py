@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,14 +138,47 @@ def logistic_unit(n_rows: int):
     return TR.pipeline(INPUTS, lr, scale=True)
 
 
+def fit_l2_logistic(data: DataFrame, max_refits: int = 12, rel_tol: float = 1e-9) -> tuple[list[float], float]:
+    """(coefficients, intercept) minimising sum(log loss) + ||w||^2 / 2 over ``features``/``label`` rows.
+
+    ``GeneralizedLinearRegression`` (binomial, logit) fits by iteratively
+    reweighted least squares, a few normal-equation passes over the data, and
+    scales its L2 penalty by the sum of the working weights mu(1 - mu). Refitting
+    with regParam = 1 / sum(mu(1 - mu)) at the current solution reaches the
+    fixed point where the penalty is exactly ||w||^2 / 2; the intercept is not
+    penalised.
+    """
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    n = data.count()
+    lam = 1.0 / n
+    model = None
+    for _ in range(max_refits):
+        model = GeneralizedLinearRegression(
+            family="binomial", link="logit", regParam=lam, maxIter=100, tol=1e-12, fitIntercept=True
+        ).fit(data)
+        s = model.transform(data).agg(F.sum(F.col("prediction") * (1 - F.col("prediction")))).first()[0]
+        new = 1.0 / s
+        if abs(new - lam) <= rel_tol * lam:
+            break
+        lam = new
+    return model.coefficients.toArray().tolist(), float(model.intercept)
+
+
 def train_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the C = 1 logistic regression on standardized inputs, plus the intercept."""
-    rows = TR.labelled_frame(FP.feature_rows(spark, root), INPUTS, keep=[S.KEY]).persist()
-    model = logistic_unit(rows.count()).fit(rows)
-    lr: LogisticRegressionModel = model.stages[-1]
-    coefs = lr.coefficients.toArray().tolist()
-    out = [(name, float(c)) for name, c in zip(INPUTS, coefs)] + [("intercept", float(lr.intercept))]
-    rows.unpersist()
+    from pyspark.ml.feature import VectorAssembler
+
+    from tabml.operators import features as FE
+
+    rows = FP.feature_rows(spark, root)
+    z = FE.standardize(rows, INPUTS, keep=[S.LABEL])
+    data = VectorAssembler(inputCols=INPUTS, outputCol="features").transform(z).select(
+        "features", F.col(S.LABEL).cast("double").alias("label")
+    ).persist()
+    coefs, intercept = fit_l2_logistic(data)
+    data.unpersist()
+    out = [(name, float(c)) for name, c in zip(INPUTS, coefs)] + [("intercept", intercept)]
     return spark.createDataFrame(out, "term string, coefficient double")
 
 
