@@ -31,9 +31,8 @@ def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_quarantine(spark: SparkSession, quarantine: DataFrame, base: str) -> DataFrame:
     """Overwrite and register the quarantine table beside bronze."""
-    path = f"{base}/bronze_quarantine"
-    tables.overwrite(quarantine, path)
-    tables.publish(spark, QUARANTINE_TABLE, path, comment="Extract rows that failed validation")
+    folder = tables.overwrite(quarantine, f"{base}/bronze_quarantine")
+    tables.publish(spark, QUARANTINE_TABLE, folder, comment="Extract rows that failed validation")
     return spark.table(QUARANTINE_TABLE)
 
 
@@ -43,9 +42,8 @@ def publish_bronze(spark: SparkSession, raw: DataFrame, base: str) -> tuple[Data
     Rows are typed and flagged in one pass, kept for the two writes, then released.
     """
     flagged = X.type_and_flag(raw).persist()
-    bronze_path = f"{base}/bronze_customers"
-    tables.overwrite(flagged.select(*[f.name for f in S.BRONZE_SCHEMA.fields]), bronze_path)
-    tables.publish(spark, BRONZE_TABLE, bronze_path, comment="Typed rows of the monthly customer extracts")
+    folder = tables.overwrite(flagged.select(*[f.name for f in S.BRONZE_SCHEMA.fields]), f"{base}/bronze_customers")
+    tables.publish(spark, BRONZE_TABLE, folder, comment="Typed rows of the monthly customer extracts")
     cached_quarantine = flagged.where(F.size("problems") > 0).select(
         "src_file", "src_row", F.col("raw_customerID").alias(S.KEY), "problems"
     )

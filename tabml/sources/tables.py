@@ -25,12 +25,20 @@ def _quote(name: str) -> str:
 
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Replace the table stored at ``path``; returns the path."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Write a new version of the table kept under ``path``; returns the version's folder.
+
+    Each version goes to a fresh folder ``<path>/v-<id>`` and nothing earlier is
+    deleted; registering the returned folder under the table's name (see
+    ``publish``) replaces the table for every reader.
+    """
+    import uuid
+
+    folder = f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
+    writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
+    writer.save(folder)
+    return folder
 
 
 def publish(
@@ -95,6 +103,8 @@ def write_feature_table(
     key against a side shuffled into as many partitions read this table without
     shuffling it.
     """
+    import uuid
+
     spark = df.sparkSession
     rows = df.persist()
     check_keys(rows, keys)
@@ -102,9 +112,11 @@ def write_feature_table(
     if buckets:
         if "." in name:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+        # Dropping an external table keeps its files; the new version gets a fresh folder.
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        folder = f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
         (
-            rows.write.mode("overwrite").format(fmt).option("path", path)
+            rows.write.mode("errorifexists").format(fmt).option("path", folder)
             .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
         )
         all_props = {"comment": description.replace("'", "\\'"), **props}
@@ -114,8 +126,8 @@ def write_feature_table(
             + ")"
         )
     else:
-        overwrite(rows, path, fmt)
-        publish(spark, name, path, fmt, comment=description, properties=props)
+        folder = overwrite(rows, path, fmt)
+        publish(spark, name, folder, fmt, comment=description, properties=props)
     rows.unpersist()
     return spark.table(name)
 
