@@ -71,7 +71,8 @@ def links(values: DataFrame, max_bits: int) -> DataFrame:
         F.col("fp").alias("a"), (F.col("place") + F.col("bits") + F.col("flip")).alias("slot")
     )
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return sought.join(stored, "slot").where(near & (F.col("a") != F.col("b"))).select("a", "b")
+    # The planner takes the looked-up side for as small as the fingerprints are, and would broadcast it.
+    return sought.hint("merge").join(stored, "slot").where(near & (F.col("a") != F.col("b"))).select("a", "b")
 
 
 def near_duplicates(

@@ -121,7 +121,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     grams = _grams(known)
     learned = [F.sum(F.when(F.col("checked"), 0).otherwise(F.col(c))).alias(c) for c in ["allow", "block"]]
     gains = gram_scores(written(grams.groupBy("gram").agg(*learned), "url_grams"))
-    scores = grams.select(*ROW_KEY, "gram").join(gains, "gram").groupBy(*ROW_KEY).agg(F.avg("gain").alias("score"))
+    # The planner takes the grams for as small as the URLs are, and would broadcast them.
+    scores = grams.select(*ROW_KEY, "gram").hint("merge").join(gains, "gram").groupBy(*ROW_KEY).agg(F.avg("gain").alias("score"))
     scores = written(scores, "url_scores")
     least = threshold(known.where("checked and allow + block > 0").join(scores, ROW_KEY).select("score", "allow", "block"))
     modelled = F.when(F.col("score") >= least, "allow").otherwise("block")
