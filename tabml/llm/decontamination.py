@@ -1,6 +1,6 @@
 """Find test passages in training text with a positional inverted index.
 
-The index is cut into segments of about a million words. A segment holds, for
+The index is cut into segments of about half a million words. A segment holds, for
 each of its words, the sorted places where the word stands. To find a passage,
 the places of its rarest word are shifted back to where the passage would
 begin, then intersected with the shifted places of its other words, from the
@@ -25,7 +25,7 @@ from tabml.llm.common import ROW_KEY, from_files, keyed, written
 
 WINDOW = 13
 SLACK = 2
-SEGMENT_WORDS = 1 << 20
+SEGMENT_WORDS = 1 << 19
 BLOCK_BYTES = 8 << 20
 #: Digits, lower-case ASCII letters and all bytes above ASCII belong to words; capitals count as lower case.
 LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in (bytes([i]).lower()[0] for i in range(256)))
@@ -68,8 +68,8 @@ def build_index(rows: DataFrame, window: int = WINDOW, slack: int = SLACK) -> Da
             schema = pa.schema(
                 [("docs", pa.list_(doc)), ("terms", pa.binary()), ("ends", pa.binary()), ("places", pa.binary())]
             )
-            for *key, body in zip(*[batch[c].to_pylist() for c in [*ROW_KEY, "id", "body"]]):
-                own = split_words(body)
+            for *key, body in zip(*[batch[c] for c in [*ROW_KEY, "id", "body"]]):
+                key, own = [k.as_py() for k in key], split_words(body.as_py())
                 docs.append((*key, len(own)))
                 words += own
                 if len(words) + gap * len(docs) > SEGMENT_WORDS:
