@@ -94,7 +94,7 @@ def exact_auc(rows: DataFrame, by: list[str] = VERSION) -> DataFrame:
         per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w_in), F.lit(0)))
         .groupBy(*by, "bucket")
         .agg(
-            F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("inside"),
+            F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("inside"),
             F.sum("pos").alias("pos"),
             F.sum("neg").alias("neg"),
         )
@@ -104,11 +104,11 @@ def exact_auc(rows: DataFrame, by: list[str] = VERSION) -> DataFrame:
         inside.withColumn("neg_lower", F.coalesce(F.sum("neg").over(w_b), F.lit(0)))
         .groupBy(*by)
         .agg(
-            F.sum(F.col("inside") + F.col("pos") * F.col("neg_lower")).alias("wins"),
+            F.sum(F.col("inside") + F.col("pos").cast("double") * F.col("neg_lower")).alias("wins"),
             F.sum("pos").alias("p"),
             F.sum("neg").alias("n"),
         )
-        .select(*by, F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("wins") / (F.col("p") * F.col("n"))).alias("roc_auc"))
+        .select(*by, F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("wins") / F.col("p") / F.col("n")).alias("roc_auc"))
     )
 
 
@@ -128,7 +128,7 @@ def approx_auc(rows: DataFrame, by: list[str] = VERSION, buckets: int = 10_000)
             F.sum("neg").alias("n"),
         )
         .where((F.col("p") > 0) & (F.col("n") > 0))
-        .select(*by, (F.col("wins") / (F.col("p") * F.col("n"))).alias("auc"))
+        .select(*by, (F.col("wins") / F.col("p") / F.col("n")).alias("auc"))
     )
 
 

@@ -17,30 +17,28 @@ from tabml.functions.hashing import signed_bucket
 
 SNAPSHOT_ORDER = ["extracted_at", "landed_at", "src_file", "src_row"]
 
-# Upper bound on the distinct values one-hot encoding accepts per column; the
-# vocabulary is collected to build the projection, so it must stay bounded.
-MAX_LEVELS = 10_000
-
 
 class NameCollision(ValueError):
     """Raised when two category values give the same indicator name ignoring case."""
 
 
-def latest_snapshot(bronze: DataFrame, key: str = S.KEY, order: list[str] = SNAPSHOT_ORDER) -> DataFrame:
+def latest_snapshot(
+    bronze: DataFrame, key: str = S.KEY, order: list[str] = SNAPSHOT_ORDER, columns: list[str] | None = None
+) -> DataFrame:
     """One row per non-null key: the row with the greatest ``order`` tuple.
 
-    Each column is a ``max_by`` over the ordering tuple: a partial aggregate, so a
-    key holding a large share of rows is reduced on the map side before the
-    shuffle, and a separate aggregate per column, so Catalyst drops the columns a
-    downstream query never reads (and their typing) all the way to the scan.
-    Ties on the ordering tuple are copies of one row, so the columns agree.
+    One partial aggregate over the ordering tuple carries the row, so a key
+    holding a large share of rows is reduced on the map side before the shuffle.
+    ``columns`` names those that are needed; the scan reads no others. Ties on
+    the ordering tuple are copies of one row, so any of them will do.
     """
+    columns = columns or bronze.columns
     ordering = F.struct(*[F.col(c) for c in order])
     return (
         bronze.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(*[F.max_by(c, ordering).alias(c) for c in bronze.columns if c != key])
-        .select(*bronze.columns)
+        .agg(F.max_by(F.struct(*[c for c in columns if c != key]), ordering).alias("latest"))
+        .select(*[F.col(c) if c == key else F.col(f"latest.{c}") for c in columns])
     )
 
 
@@ -114,12 +112,8 @@ def fit_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def collect_vocabulary(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Fitted vocabulary as a dict; refuses more than ``max_levels`` values in a column."""
-    sizes = unpivot_values(df, columns).groupBy("source_column").agg(F.count_distinct("value").alias("n"))
-    too_big = sizes.where(F.col("n") > max_levels).limit(1).collect()
-    if too_big:
-        raise ValueError(f"column {too_big[0][0]} has {too_big[0][1]} values, above {max_levels}")
+def collect_vocabulary(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Fitted vocabulary as a dict: each value becomes a column of the encoded table."""
     rows = fit_vocabulary(df, columns).collect()
     return {r["source_column"]: list(r["vals"]) for r in rows}
 
@@ -244,8 +238,9 @@ def assemble_dense(
         F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), F.lit(means.get(c)).cast("double"))
         for c in inputs
     ]
-    hashed = F.transform(
-        F.sequence(F.lit(0), F.lit(n_buckets - 1)),
-        lambda i: F.when(i == bucket, sign.cast("double")).otherwise(F.lit(0.0)),
-    )
-    return df.select(key, F.concat(F.array(*filled), hashed).alias("features"))
+    zero = F.lit(0.0)
+    hashed = [
+        F.array_repeat(zero, bucket.cast("int")), F.array(sign.cast("double")),
+        F.array_repeat(zero, (n_buckets - 1 - bucket).cast("int")),
+    ]
+    return df.select(key, F.concat(F.array(*filled), *hashed).alias("features"))

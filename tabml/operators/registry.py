@@ -137,13 +137,13 @@ def stage_states(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     )
     after = (
         Window.partitionBy("model_name", "stage")
-        .orderBy("event_time", "event_id", F.col("kind").desc())
-        .rowsBetween(1, Window.unboundedFollowing)
+        .orderBy(F.desc("event_time"), F.desc("event_id"), "kind")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     promo_key = F.when(F.col("kind") == 1, F.struct("event_time", "event_id"))
     found = (
         starts.unionByName(promos)
-        .withColumn("first_promo", F.first(promo_key, ignorenulls=True).over(after))
+        .withColumn("first_promo", F.last(promo_key, ignorenulls=True).over(after))
         .where((F.col("kind") == 0) & F.col("first_promo").isNotNull())
         .where(F.col("next_own").isNull() | (F.col("first_promo") < F.col("next_own")))
     )

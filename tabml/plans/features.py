@@ -12,15 +12,15 @@ from tabml.operators import features as FE
 from tabml.operators import sampling as SA
 from tabml.plans import ingest as I_SQL
 from tabml.plans.ingest import raw_extract
-from tabml.session import new_run_dir, read_table, workspace
+from tabml.session import new_run_dir, read_table, source_version, workspace
 from tabml.sources import extract as X
 from tabml.sources import tables
 from tabml.sources.store import VersionedStore
 
 FEATURE_TABLE = "churn.churn_features"
 FEATURE_DESCRIPTION = (
-    "Churn features derived from the current bronze customer snapshot: one indicator per "
-    "category value, cleaned names, integer churn label; complete rows only, no aggregation."
+    "One row per customer account: tenure, charges and the senior flag as numbers, a 0/1 column for "
+    "each contract, service and payment option, and churn = 1 for accounts that left."
 )
 RANDOM_SPLIT_SEED = 206
 STRATIFIED_SPLIT_SEED = 520692802
@@ -60,18 +60,17 @@ class BronzeStore(VersionedStore):
         return self.read("snapshot")
 
 
-def current_bronze(spark: SparkSession, root: str) -> DataFrame:
+def current_bronze(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Latest snapshot per account over all extract rows, as a plan (nothing written)."""
-    return FE.latest_snapshot(X.type_extract(raw_extract(spark, root)))
+    return FE.latest_snapshot(X.type_extract(raw_extract(spark, root)), columns=columns)
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     """The churn feature rows of the current bronze snapshot.
 
-    Reads the published feature table when it was built from the same tables in
-    this catalog; otherwise derives the rows as a plan from the extracts.
+    Reads the published feature table when it was built from the same files; otherwise derives the rows as a plan from the extracts.
     """
-    if tables.table_properties(spark, FEATURE_TABLE).get("source_root") == root:
+    if tables.table_properties(spark, FEATURE_TABLE).get("source_version") == source_version(spark, root):
         return spark.table(FEATURE_TABLE)
     return FE.churn_features(current_bronze(spark, root))
 
@@ -88,19 +87,19 @@ def churn_feature_table(spark: SparkSession, root: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return tables.write_feature_table(
         rows, FEATURE_TABLE, [S.KEY], FEATURE_DESCRIPTION, f"{workspace(spark)}/churn/churn_features",
-        properties={"source_root": root}, buckets=buckets,
+        properties={"source_version": source_version(spark, root)}, buckets=buckets,
     )
 
 
 def impute_mean(spark: SparkSession, root: str) -> DataFrame:
     """Current bronze numbers with nulls and NaN replaced by their column means."""
-    current = current_bronze(spark, root).select(S.KEY, *S.NUMERIC_COLUMNS)
+    current = current_bronze(spark, root, [S.KEY, *S.NUMERIC_COLUMNS])
     return FE.fill_values(current, FE.column_means(current, S.NUMERIC_COLUMNS))
 
 
 def impute_mode(spark: SparkSession, root: str) -> DataFrame:
     """Current bronze categories with nulls replaced by each column's most frequent value."""
-    current = current_bronze(spark, root).select(S.KEY, *S.CATEGORY_COLUMNS)
+    current = current_bronze(spark, root, [S.KEY, *S.CATEGORY_COLUMNS])
     return FE.fill_values(current, FE.column_modes(current, S.CATEGORY_COLUMNS))
 
 

@@ -14,7 +14,7 @@ from tabml import schema as S
 from tabml.operators import sampling as SA
 from tabml.operators import training as TR
 from tabml.plans import features as FP
-from tabml.session import workspace
+from tabml.session import source_version, workspace
 
 INPUTS = S.MODEL_INPUTS
 # Settings of the generated boosted-tree baseline trial.
@@ -46,12 +46,28 @@ def model_dir(spark: SparkSession, name: str, version: int | str) -> str:
     return f"{workspace(spark)}/models/{name}/{version}"
 
 
+def choose_min_gain(train: DataFrame, gains: tuple[float, ...] = (0.01, 0.003, 0.0), folds: int = 3) -> float:
+    """The least gain a split must bring, by cross-validation on the train rows; of equals the smaller tree."""
+    fold = F.pmod(F.xxhash64(S.KEY), F.lit(folds))
+
+    def accuracy(gain: float) -> float:
+        hits = 0
+        for k in range(folds):
+            model = TR.pipeline(INPUTS, TR.tree(max_depth=4, minInfoGain=gain)).fit(train.where(fold != k))
+            hits += TR.predict(model, train.where(fold == k), keep=[S.KEY]).where("predictions = label").count()
+        return hits
+
+    return max(gains, key=lambda g: (accuracy(g), g))
+
+
 def holdout_tree_job(spark: SparkSession, root: str) -> DataFrame:
     """Depth-4 tree on a 70/30 split: train and test sizes, holdout and majority accuracy, saved path."""
     rows = FP.feature_rows(spark, root)
     split = SA.split(rows, S.KEY, 0.3, FP.RANDOM_SPLIT_SEED, ("train", "test")).persist()
     data = TR.labelled_frame(split, INPUTS, keep=[S.KEY, "split"])
-    model = TR.pipeline(INPUTS, TR.tree(max_depth=4)).fit(data.where("split = 'train'"))
+    train = data.where("split = 'train'")
+    gain = choose_min_gain(train)
+    model = TR.pipeline(INPUTS, TR.tree(max_depth=4, minInfoGain=gain)).fit(train)
     run_id = TR.new_run_id()
     path = TR.save_model(model, model_dir(spark, "churn_holdout_tree", run_id), {"inputs": INPUTS, "run_id": run_id})
     scored = TR.predict(model, data.where("split = 'test'"), keep=[S.KEY])
@@ -62,7 +78,7 @@ def holdout_tree_job(spark: SparkSession, root: str) -> DataFrame:
     ).first()
     train_rows = split.where("split = 'train'").count()
     majority = max(m["pos_share"], 1 - m["pos_share"])
-    record_run(spark, run_id, "holdout_tree", "decision_tree", {"max_depth": 4, "max_leaf_nodes": 32},
+    record_run(spark, run_id, "holdout_tree", "decision_tree", {"max_depth": 4, "max_leaf_nodes": 32, "min_info_gain": gain},
                {"mean_acc": m["accuracy"]}, path)
     split.unpersist()
     schema = "train_rows bigint, test_rows bigint, accuracy double, majority_accuracy double, model_path string"
@@ -76,23 +92,30 @@ def boosted_pipeline():
     return TR.pipeline(INPUTS, classifier, impute=True, scale=True, hash_key=S.KEY)
 
 
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table kept at ``path``, or None before its first row is written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.parquet(path) if exists else None
+
+
 def _index_path(spark: SparkSession) -> str:
     return f"{workspace(spark)}/model_index"
 
 
 def saved_for(spark: SparkSession, name: str, root: str) -> str | None:
-    """Path of the latest unit saved under ``name`` from the tables at ``root``, if any."""
-    try:
-        rows = spark.read.parquet(_index_path(spark)).where((F.col("name") == name) & (F.col("root") == root))
-        row = rows.orderBy(F.col("saved_at").desc()).first()
-    except Exception:
+    """Path of the latest unit saved under ``name`` from the files now at ``root``, if any."""
+    rows = stored(spark, _index_path(spark))
+    if rows is None:
         return None
+    same = (F.col("name") == name) & (F.col("root") == source_version(spark, root))
+    row = rows.where(same).orderBy(F.col("saved_at").desc()).first()
     return row["path"] if row else None
 
 
 def index_model(spark: SparkSession, name: str, root: str, path: str) -> None:
     spark.createDataFrame(
-        [(name, root, path, dt.datetime.now(dt.timezone.utc))], "name string, root string, path string, saved_at timestamp"
+        [(name, source_version(spark, root), path, dt.datetime.now(dt.timezone.utc))], "name string, root string, path string, saved_at timestamp"
     ).write.mode("append").parquet(_index_path(spark))
 
 
@@ -162,6 +185,8 @@ def fit_l2_logistic(data: DataFrame, max_refits: int = 12, rel_tol: float = 1e-9
         if abs(new - lam) <= rel_tol * lam:
             break
         lam = new
+    else:
+        raise RuntimeError(f"the penalty did not settle within {max_refits} fits")
     return model.coefficients.toArray().tolist(), float(model.intercept)
 
 
@@ -187,6 +212,7 @@ def fit_logistic_unit(spark: SparkSession, root: str):
     model = logistic_unit(rows.count()).fit(rows)
     run_id = TR.new_run_id()
     path = TR.save_model(model, model_dir(spark, "churn_logistic", run_id), {"inputs": INPUTS, "run_id": run_id})
+    index_model(spark, "churn_logistic", root, path)
     return model, path
 
 
@@ -210,20 +236,9 @@ def score_saved(features: DataFrame, path: str) -> DataFrame:
     return scored.select("_row.*", F.col("prediction").cast("double").alias("predictions"))
 
 
-def latest_saved(spark: SparkSession, name: str) -> str | None:
-    """Path of the most recently saved unit under a model name in the workspace, if any."""
-    runs_path = f"{workspace(spark)}/runs"
-    try:
-        runs = spark.read.parquet(runs_path)
-    except Exception:
-        return None
-    row = runs.where(F.col("model_path").contains(f"/models/{name}/")).orderBy(F.col("started_at").desc()).first()
-    return row["model_path"] if row else None
-
-
 def batch_score(spark: SparkSession, root: str) -> DataFrame:
     """Score every feature row with the latest saved logistic unit (fitted first when none is saved)."""
-    path = latest_saved(spark, "churn_logistic") or fit_logistic_unit(spark, root)[1]
+    path = saved_for(spark, "churn_logistic", root) or fit_logistic_unit(spark, root)[1]
     return score_saved(FP.feature_rows(spark, root), path)
 
 
@@ -231,13 +246,11 @@ def search_candidates() -> list[tuple[str, dict, object]]:
     """Classifier families and settings tried by the model search, in start order."""
     return [
         ("decision_tree", {"maxDepth": 3}, lambda p: TR.tree(max_depth=p["maxDepth"])),
-        ("logistic_regression", {"regParam": 0.01}, lambda p: TR.logistic(regParam=p["regParam"], maxIter=200)),
-        ("gradient_boosting", {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3},
-         lambda p: TR.boosted(maxIter=p["maxIter"], maxDepth=p["maxDepth"], stepSize=p["stepSize"], seed=1)),
+        ("logistic_regression", {"regParam": 0.01, "maxIter": 200}, lambda p: TR.logistic(**p)),
+        ("gradient_boosting", {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "seed": 1}, lambda p: TR.boosted(**p)),
         ("decision_tree", {"maxDepth": 5}, lambda p: TR.tree(max_depth=p["maxDepth"])),
-        ("logistic_regression", {"regParam": 0.1}, lambda p: TR.logistic(regParam=p["regParam"], maxIter=200)),
-        ("gradient_boosting", {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1},
-         lambda p: TR.boosted(maxIter=p["maxIter"], maxDepth=p["maxDepth"], stepSize=p["stepSize"], seed=1)),
+        ("logistic_regression", {"regParam": 0.1, "maxIter": 200}, lambda p: TR.logistic(**p)),
+        ("gradient_boosting", {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1, "seed": 1}, lambda p: TR.boosted(**p)),
     ]
 
 
@@ -247,11 +260,16 @@ TRIALS_SCHEMA = (
 )
 
 
+def trial_model(trials_path: str, trial_id: int) -> str:
+    """Where a search keeps a trial's model."""
+    return f"{trials_path}-models/{trial_id}"
+
+
 def run_search(spark: SparkSession, features: DataFrame, trials_path: str, budget_s: float = SEARCH_BUDGET_S) -> DataFrame:
     """Fit each candidate on the stratified train rows and score it on the val rows, within a budget.
 
-    Each finished trial is appended to the trials table at ``trials_path``; no
-    trial starts once the budget has run out. The split is cached for the
+    Each finished trial's model is saved (see ``trial_model``) and the trial is
+    appended to the trials table at ``trials_path``; no trial starts once the budget has run out. The split is cached for the
     search and released after it.
     """
     split = SA.split(features, S.KEY, 0.25, FP.STRATIFIED_SPLIT_SEED, ("train", "val"), stratify=S.LABEL)
@@ -265,6 +283,7 @@ def run_search(spark: SparkSession, features: DataFrame, trials_path: str, budge
         t0 = time.time()
         model = TR.pipeline(INPUTS, make(params), impute=True, scale=True).fit(train)
         m = TR.split_metrics(TR.predict(model, val, keep=[S.KEY]), []).first()
+        TR.save_model(model, trial_model(trials_path, trial_id), {"inputs": INPUTS, "run_id": TR.new_run_id()})
         row = (trial_id, kind, {k: str(v) for k, v in params.items()}, m["f1"] or 0.0, m["accuracy"], started, time.time() - t0)
         spark.createDataFrame([row], TRIALS_SCHEMA).write.mode("append").parquet(trials_path)
     data.unpersist()
@@ -278,11 +297,30 @@ def model_search(spark: SparkSession, root: str) -> DataFrame:
     return run_search(spark, FP.feature_rows(spark, root), new_run_dir(spark, "trials"))
 
 
-def register_best(spark: SparkSession, trials: DataFrame, model_name: str, versions: DataFrame, db_table: str) -> DataFrame:
-    """Register the best trial (highest val F1, ties to the smaller trial) as the next version and
-    request Staging with archiving; returns the registration row."""
+def registered_model(spark: SparkSession, model_name: str, version: int) -> str:
+    """Where the model of a version registered by ``register_best`` is saved."""
+    rows = stored(spark, f"{workspace(spark)}/registry/versions")
+    row = None if rows is None else rows.where((F.col("model_name") == model_name) & (F.col("version") == version)).first()
+    if row is None:
+        raise LookupError(f"{model_name} has no registered version {version}")
+    return row["source"]
+
+
+def register_best(
+    spark: SparkSession, trials: DataFrame, trials_path: str, model_name: str, versions: DataFrame, db_table: str
+) -> DataFrame:
+    """Register the best trial (highest val F1, ties to the smaller trial) with its saved model as the next
+    version, and request Staging with archiving; returns the registration row.
+
+    The next version follows all in ``versions`` and all registered here before.
+    """
     best = trials.orderBy(F.col("val_f1_score").desc(), F.col("trial_id")).first()
-    top = versions.where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
+    reg = f"{workspace(spark)}/registry"
+    used = versions.select("model_name", "version")
+    own = stored(spark, f"{reg}/versions")
+    if own is not None:
+        used = used.unionByName(own.select("model_name", "version"))
+    top = used.where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
     version = (top or 0) + 1
     run_id = TR.new_run_id()
     description = (
@@ -290,9 +328,8 @@ def register_best(spark: SparkSession, trials: DataFrame, model_name: str, versi
         f"val F1 {best['val_f1_score']:.4f}, val accuracy {best['val_accuracy_score']:.4f}; trained on {db_table}"
     )
     now = dt.datetime.now(dt.timezone.utc)
-    reg = f"{workspace(spark)}/registry"
     spark.createDataFrame(
-        [(model_name, version, run_id, now, description, f"runs:/{run_id}/model", {"db_table": db_table, "demographic_vars": SLICE_TAG})],
+        [(model_name, version, run_id, now, description, trial_model(trials_path, best["trial_id"]), {"db_table": db_table, "demographic_vars": SLICE_TAG})],
         "model_name string, version int, run_id string, created_at timestamp, description string, source string, tags map<string,string>",
     ).write.mode("append").parquet(f"{reg}/versions")
     spark.createDataFrame(
@@ -311,9 +348,10 @@ def monthly_retrain_job(spark: SparkSession, root: str, model_name: str = "churn
 
     FP.churn_feature_table(spark, root)
     features = spark.table(FP.FEATURE_TABLE)
-    trials = run_search(spark, features, new_run_dir(spark, "trials"))
+    trials_path = new_run_dir(spark, "trials")
+    trials = run_search(spark, features, trials_path)
     versions = spark.read.parquet(f"{root}/model_versions.parquet")
-    return register_best(spark, trials, model_name, versions, FP.FEATURE_TABLE)
+    return register_best(spark, trials, trials_path, model_name, versions, FP.FEATURE_TABLE)
 
 
 SHAP_COALITIONS = 128
@@ -385,7 +423,9 @@ def shapley_values(spark: SparkSession, root: str) -> DataFrame:
     phis, split = explain_boosted(spark, root)
     phis.write.parquet(path)
     split.unpersist()
-    spark.createDataFrame([(root, path)], "root string, path string").write.mode("append").parquet(
+    spark.createDataFrame(
+        [(source_version(spark, root), path, dt.datetime.now(dt.timezone.utc))], "root string, path string, saved_at timestamp"
+    ).write.mode("append").parquet(
         f"{workspace(spark)}/explanations"
     )
     return spark.read.parquet(path)
@@ -398,9 +438,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """
     from tabml.operators import explain as XP
 
-    try:
-        stored = spark.read.parquet(f"{workspace(spark)}/explanations").where(F.col("root") == root).collect()
-    except Exception:
-        stored = []
-    phis = spark.read.parquet(stored[-1]["path"]) if stored else shapley_values(spark, root)
+    made = stored(spark, f"{workspace(spark)}/explanations")
+    last = None if made is None else made.where(F.col("root") == source_version(spark, root)).orderBy(F.desc("saved_at")).first()
+    phis = spark.read.parquet(last["path"]) if last else shapley_values(spark, root)
     return XP.importance(phis)

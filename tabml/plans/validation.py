@@ -75,7 +75,8 @@ def validate_requests(spark: SparkSession, root: str, store_path: str) -> DataFr
     Each run writes, as one committed version of the store: the decisions (one
     per trigger event, with a comment), the check tags of the validated
     versions, the processed event ids, so a rerun skips events already decided,
-    and the malformed events not quarantined before.
+    and the malformed events not quarantined before. Without any staging request
+    it returns no rows.
     """
     store = VersionedStore(spark, store_path)
     versions = model_versions(spark, root)
@@ -83,31 +84,31 @@ def validate_requests(spark: SparkSession, root: str, store_path: str) -> DataFr
     triggers = RG.validation_triggers(decoded, versions)
     done = store.read_all("events")
     fresh = triggers if done is None else triggers.join(done, "event_id", "left_anti")
-    if fresh.limit(1).count() > 0:
-        wanted = versions.join(fresh.where("known").select(*VERSION).distinct(), VERSION, "left_semi")
-        c = checks(spark, root, wanted)
-        verdicts = VA.verdict(c["predicts"], c["signature"], c["slices"], c["documentation"])
-        decided = fresh.join(verdicts.select(*VERSION, "verdict", "failed_checks"), VERSION, "left").select(
-            "event_id",
-            *VERSION,
-            F.when(~F.col("known"), F.lit("unknown_version")).otherwise(F.col("verdict")).alias("verdict"),
-            F.when(~F.col("known"), F.lit("version is not registered"))
-            .when(F.col("verdict") == "approve", F.lit("all checks passed"))
-            .otherwise(F.concat(F.lit("failed checks: "), F.array_join("failed_checks", ", ")))
-            .alias("comment"),
-        )
-        folder = store.next_version()
-        decided.write.parquet(f"{folder}/decisions")
-        VA.tag_rows(c["predicts"], c["signature"], c["slices"], c["documentation"]).write.parquet(f"{folder}/tags")
-        fresh.select("event_id").write.parquet(f"{folder}/events")
-        quarantined = RG.quarantine(decoded)
-        seen_bad = store.read_all("quarantine")
-        if seen_bad is not None:
-            quarantined = quarantined.join(seen_bad.select("event_id"), "event_id", "left_anti")
-        quarantined.write.parquet(f"{folder}/quarantine")
-        store.commit(folder)
-    decisions = store.read_all("decisions")
-    return decisions
+    quarantined = RG.quarantine(decoded)
+    seen_bad = store.read_all("quarantine")
+    if seen_bad is not None:
+        quarantined = quarantined.join(seen_bad.select("event_id"), "event_id", "left_anti")
+    if fresh.isEmpty() and quarantined.isEmpty() and done is not None:
+        return store.read_all("decisions")
+    wanted = versions.join(fresh.where("known").select(*VERSION).distinct(), VERSION, "left_semi")
+    c = checks(spark, root, wanted)
+    verdicts = VA.verdict(c["predicts"], c["signature"], c["slices"], c["documentation"])
+    decided = fresh.join(verdicts.select(*VERSION, "verdict", "failed_checks"), VERSION, "left").select(
+        "event_id",
+        *VERSION,
+        F.when(~F.col("known"), F.lit("unknown_version")).otherwise(F.col("verdict")).alias("verdict"),
+        F.when(~F.col("known"), F.lit("version is not registered"))
+        .when(F.col("verdict") == "approve", F.lit("all checks passed"))
+        .otherwise(F.concat(F.lit("failed checks: "), F.array_join("failed_checks", ", ")))
+        .alias("comment"),
+    )
+    folder = store.next_version()
+    decided.write.parquet(f"{folder}/decisions")
+    VA.tag_rows(c["predicts"], c["signature"], c["slices"], c["documentation"]).write.parquet(f"{folder}/tags")
+    fresh.select("event_id").write.parquet(f"{folder}/events")
+    quarantined.write.parquet(f"{folder}/quarantine")
+    store.commit(folder)
+    return store.read_all("decisions")
 
 
 def version_validation_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ fresh local folder is used; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -45,10 +46,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df into the shared checkpoint folder, so lost executors recompute nothing upstream."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def source_version(spark: SparkSession, root: str, names: tuple[str, ...] = ("customer_extract",)) -> str:
+    """The tables' folder with a digest of their files' names, sizes and times: it changes when the data does."""
+    digest = hashlib.sha256()
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
+    return f"{root.rstrip('/')}@{digest.hexdigest()[:16]}"
 
 
 def spread(df: DataFrame) -> DataFrame:
