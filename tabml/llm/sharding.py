@@ -39,7 +39,7 @@ def slot_map(slots: DataFrame, shards: int, current: DataFrame | None = None) ->
     """Assign every virtual slot to a shard: virtual_slot, shard.
 
     slots has each slot's bytes. A shard keeps its slots of the ``current`` map,
-    largest first, as long as they fit an even share of all bytes; the others,
+    smallest first, as long as they fit an even share of all bytes; the others,
     and those of shards that no longer exist, go one by one, largest first, to
     the shard with the fewest bytes. Slots without records count as 0 bytes.
     """
@@ -50,7 +50,7 @@ def slot_map(slots: DataFrame, shards: int, current: DataFrame | None = None) ->
         known = known.withColumn("shard", F.lit(None).cast("int"))
     else:
         known = known.join(current.select("virtual_slot", "shard"), "virtual_slot", "left")
-    by_size = Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot")
+    by_size = Window.partitionBy("shard").orderBy("bytes", "virtual_slot")
     share = F.sum("bytes").over(Window.partitionBy()) * (1 + SLACK) / shards
     stays = (F.col("shard") < shards) & (F.sum("bytes").over(by_size) <= share)
     kept = known.withColumn("shard", F.when(stays, F.col("shard")))

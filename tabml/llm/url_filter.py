@@ -87,18 +87,19 @@ def threshold(scored: DataFrame) -> float:
     """The score that best parts allowed from blocked URLs, by the mean of both classes' hit rates.
 
     scored: score, allow, block (0 or 1). Scores are counted in ``BINS`` bins
-    first. Without URLs of both classes the threshold is 0.
+    first, and the threshold lies in the middle of the gap between two filled
+    bins. Without URLs of both classes it is 0.
     """
     low, high, allow, block = scored.agg(F.min("score"), F.max("score"), F.sum("allow"), F.sum("block")).first()
     if not allow or not block or low == high:
         return 0.0
     width = (high - low) / BINS
     bins = scored.groupBy(F.floor((F.col("score") - low) / width).alias("bin")).agg(F.sum("allow"), F.sum("block"))
-    best, at, allowed, blocked = 0.0, 0.0, allow, 0
+    best, at, allowed, blocked, last = 0.0, 0.0, allow, 0, -1
     for number, more_allow, more_block in sorted(map(tuple, bins.collect())):
         if allowed / allow + blocked / block > best:
-            best, at = allowed / allow + blocked / block, low + number * width
-        allowed, blocked = allowed - more_allow, blocked + more_block
+            best, at = allowed / allow + blocked / block, low + (last + 1 + number) / 2 * width
+        allowed, blocked, last = allowed - more_allow, blocked + more_block, number
     return at
 
 
