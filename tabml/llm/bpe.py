@@ -26,6 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabml.llm.common import slices
+
 SCAN = 256
 CACHED = 600_000
 #: Text of which the normalizer changes no more than the case: Latin letters without combining marks.
@@ -162,13 +164,11 @@ def encode_texts(texts: DataFrame, tokenizer: str, text_col: str, ids_name: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(settings.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
-                ids = [encoder.encode(t) for t in rows[text_col].to_pylist()]
-                decoded = pa.array(map(encoder.decode, ids), pa.string())
-                columns = [*rows.columns, pa.array(ids, pa.list_(pa.int32())), decoded]
-                yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, ids_name, text_name])
+        for rows in slices(batches, 256):
+            ids = [encoder.encode(t) for t in rows[text_col].to_pylist()]
+            decoded = pa.array(map(encoder.decode, ids), pa.string())
+            columns = [*rows.columns, pa.array(ids, pa.list_(pa.int32())), decoded]
+            yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, ids_name, text_name])
 
     schema = texts.select("*", F.array().cast("array<int>").alias(ids_name), F.lit("").alias(text_name)).schema
     return texts.mapInArrow(run, schema)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -69,6 +72,13 @@ def without_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
     return left.join(right, same[0] & same[1], "left_anti").drop(*names)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each node of ``links`` (a, b: long) to the smallest node of its component: node, component.
 

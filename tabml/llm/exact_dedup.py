@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabml.llm.common import ROW_KEY, from_files, keyed, written
+from tabml.llm.common import ROW_KEY, from_files, keyed, slices, written
 
 WHITE = b" \t\n\v\f\r"
 BUCKET_BYTES = 4 << 20
@@ -35,7 +35,7 @@ def _address(body: bytes) -> tuple[int, str]:
 
 
 def _slim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
+    for rows in slices(batches):
         bodies = [(b or b"").translate(None, WHITE) for b in rows["body"].to_pylist()]
         found = [_address(b) for b in bodies]
         added = {
@@ -80,7 +80,7 @@ def _entries(starts: np.ndarray):
     shift = 64 - int(math.log2(len(starts)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in slices(batches):
             found: dict[bytes, tuple] = {}
             for body, chars, i, *row in zip(*[rows[c].to_pylist() for c in ["body", "chars", "id", *ROW_KEY]]):
                 body = (body or b"").translate(None, WHITE)
