@@ -13,7 +13,6 @@ for kinds of blocks that the labelled pages lack.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
