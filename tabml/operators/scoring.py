@@ -31,30 +31,6 @@ def resolve_inputs(df: DataFrame, names: list[str]) -> list[str]:
     return out
 
 
-def score_pipeline(
-    df: DataFrame,
-    model: PipelineModel,
-    inputs: list[str],
-    keep: list[str] | None = None,
-    prediction: str = "predictions",
-    score: str | None = None,
-) -> DataFrame:
-    """Add the model's predicted class (and optionally the class-1 probability) to every row.
-
-    Only the model's inputs are passed to it, bound by name ignoring case, so the
-    label never reaches the model; the kept columns pass through unchanged.
-    """
-    keep = keep if keep is not None else df.columns
-    cols = resolve_inputs(df, inputs)
-    tmp = [f"_in{i}" for i in range(len(cols))]
-    renamed = df.select(*[F.col(c) for c in keep], *[F.col(c).cast("double").alias(t) for c, t in zip(cols, tmp)])
-    scored = model.transform(renamed)
-    out = [F.col(c) for c in keep] + [F.col("prediction").cast("double").alias(prediction)]
-    if score:
-        out.append(vector_to_array("probability")[1].alias(score))
-    return scored.select(*out)
-
-
 def score_python(
     df: DataFrame,
     make_predict_fn: Callable[[], Callable[..., object]],

@@ -146,11 +146,6 @@ def table_keys(spark: SparkSession, name: str) -> list[str]:
     return [k for k in props.get("primary_key", "").split(",") if k]
 
 
-def read_feature_table(spark: SparkSession, name: str) -> tuple[DataFrame, list[str]]:
-    """A feature table and its recorded key."""
-    return spark.table(name), table_keys(spark, name)
-
-
 def existing_runs(spark: SparkSession, path: str, run_col: str = "run_id") -> DataFrame | None:
     """Distinct runs already stored at ``path``, or None when nothing is stored yet."""
     try:
