@@ -30,7 +30,9 @@ def distinct_predictions(log: DataFrame, columns: list[str] | None = None) -> Da
     return (log.select(*columns) if columns else log).distinct()
 
 
-def labelled(log: DataFrame, features: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def labelled(
+    log: DataFrame, features: DataFrame, extra: list[str] | None = None, columns: list[str] = SCORED_COLUMNS
+) -> DataFrame:
     """Distinct logged rows whose key is in the feature table, with that account's label.
 
     The log is hash-partitioned by account once: that one shuffle serves both the
@@ -38,7 +40,7 @@ def labelled(log: DataFrame, features: DataFrame, extra: list[str] | None = None
     bucketed by account into as many buckets joins without being shuffled.
     """
     cols = [S.KEY, F.col(S.LABEL).alias("label")] + [F.col(c) for c in (extra or [])]
-    rows = log.select(*SCORED_COLUMNS).repartition(S.KEY).distinct()
+    rows = log.select(*columns).repartition(S.KEY).distinct()
     return rows.join(features.select(*cols), S.KEY, "inner")
 
 
@@ -228,3 +230,42 @@ def slice_calibration(rows: DataFrame, slices: list[str], by: list[str] = VERSIO
         F.avg("score").alias("mean_score"),
         F.avg(F.col("label").cast("double")).alias("churn_rate"),
     ).withColumn("gap", F.col("mean_score") - F.col("churn_rate"))
+
+
+def compare_stages(rows: DataFrame, stages: DataFrame) -> DataFrame:
+    """Per model with a Production and a Staging version: which of the two was right on the accounts both predicted.
+
+    ``rows`` are labelled predictions, ``stages`` (model_name, stage, version).
+    A version's prediction for an account is its latest by scored_at, ties to the greatest run_id.
+    """
+    pairs = (
+        stages.groupBy("model_name")
+        .agg(*[F.max(F.when(F.col("stage") == s, F.col("version"))).alias(f"{s.lower()}_version") for s in ("Production", "Staging")])
+        .where("production_version is not null and staging_version is not null")
+    )
+    latest = (
+        rows.where("predictions is not null")
+        .join(stages, VERSION, "left_semi")
+        .groupBy(*VERSION, S.KEY)
+        .agg(F.max(F.struct("scored_at", "run_id", (F.col("predictions") == F.col("label")).alias("right"))).alias("last"))
+    )
+    old, new = F.col("version") == F.col("production_version"), F.col("version") == F.col("staging_version")
+    both = (
+        latest.join(pairs, "model_name")
+        .groupBy("model_name", S.KEY)
+        .agg(F.max(F.when(old, F.col("last.right"))).alias("old_right"), F.max(F.when(new, F.col("last.right"))).alias("new_right"))
+        .where("old_right is not null and new_right is not null")
+    )
+    counts = both.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(F.expr("old_right and new_right")).alias("both_right"),
+        F.count_if(F.expr("old_right and not new_right")).alias("only_production_right"),
+        F.count_if(F.expr("not old_right and new_right")).alias("only_staging_right"),
+        F.count_if(F.expr("not old_right and not new_right")).alias("both_wrong"),
+    )
+    names = ["accounts", "both_right", "only_production_right", "only_staging_right", "both_wrong"]
+    return pairs.join(counts, "model_name", "left").select(
+        "model_name", "production_version", "staging_version",
+        *[F.coalesce(n, F.lit(0)).alias(n) for n in names],
+        _ratio(F.col("only_staging_right") - F.col("only_production_right"), F.col("accounts")).alias("accuracy_gain"),
+    )

@@ -23,9 +23,13 @@ class NameCollision(ValueError):
 
 
 def latest_snapshot(
-    bronze: DataFrame, key: str = S.KEY, order: list[str] = SNAPSHOT_ORDER, columns: list[str] | None = None
+    bronze: DataFrame,
+    key: str = S.KEY,
+    order: list[str] = SNAPSHOT_ORDER,
+    columns: list[str] | None = None,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per non-null key: the row with the greatest ``order`` tuple.
+    """One row per non-null key, or per key and ``within`` columns: the row with the greatest ``order`` tuple.
 
     One partial aggregate over the ordering tuple carries the row, so a key
     holding a large share of rows is reduced on the map side before the shuffle.
@@ -34,11 +38,12 @@ def latest_snapshot(
     """
     columns = columns or bronze.columns
     ordering = F.struct(*[F.col(c) for c in order])
+    groups = [key, *within]
     return (
         bronze.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*[c for c in columns if c != key]), ordering).alias("latest"))
-        .select(*[F.col(c) if c == key else F.col(f"latest.{c}") for c in columns])
+        .groupBy(*groups)
+        .agg(F.max_by(F.struct(*[c for c in columns if c not in groups]), ordering).alias("latest"))
+        .select(*[F.col(c) if c in groups else F.col(f"latest.{c}") for c in columns])
     )
 
 
@@ -144,11 +149,11 @@ def one_hot(df: DataFrame, vocabulary: dict[str, list[str]], keep: list[str] | N
     return df.select(*keep, *[e.alias(n) for n, e in one_hot_columns(vocabulary)])
 
 
-def churn_features(bronze_current: DataFrame) -> DataFrame:
+def churn_features(bronze_current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feature rows of the current bronze table: complete rows, integer label, 41 indicators.
 
     Rows need the key, the four numbers (not NaN) and a label of Yes or No; a null
-    category keeps the row with zeros. One projection and one filter.
+    category keeps the row with zeros. One projection and one filter. ``keep`` names columns to pass through.
     """
     required = [S.KEY] + S.NUMERIC_COLUMNS
     complete = F.lit(True)
@@ -162,6 +167,7 @@ def churn_features(bronze_current: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in S.NUMERIC_COLUMNS],
         label.alias(S.LABEL),
         *[e.alias(n) for n, e in one_hot_columns(S.CATEGORY_VALUES)],
+        *keep,
     )
 
 

@@ -10,6 +10,7 @@ from tabml.operators import evaluation as EV
 from tabml.operators import predictions as PR
 from tabml.plans import features as FP_SQL
 from tabml.plans.features import feature_rows
+from tabml.plans.registry import resolve_stage_model
 from tabml.session import new_run_dir, read_table
 from tabml.sources import tables
 
@@ -243,3 +244,30 @@ select model_name, version, seniorCitizen, gender_Female, count(*) as rows, avg(
 from lab where score is not null and not (isnan(score) or (not isfinite(score) and not isinf(score)))
 group by model_name, version, seniorCitizen, gender_Female
 """
+
+
+def rows_with_time(spark: SparkSession, root: str, extra: list[str] | None = None) -> DataFrame:
+    """The labelled rows with the time at which each was scored."""
+    return EV.labelled(prediction_log(spark, root), feature_rows(spark, root), extra, [*EV.SCORED_COLUMNS, "scored_at"])
+
+
+def slice_calibration_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean score against observed churn rate per version, month of scoring and (senior, female) slice."""
+    month = F.trunc("scored_at", "month").alias("month")
+    rows = rows_with_time(spark, root, S.SLICE_COLUMNS).select("*", month)
+    return EV.slice_calibration(rows, S.SLICE_COLUMNS, [*EV.VERSION, "month"])
+
+
+SLICE_CALIBRATION_BY_MONTH_SQL = f"""
+with {LABELLED_CTE}
+select model_name, version, cast(date_trunc('month', scored_at) as date) as month, seniorCitizen, gender_Female,
+       count(*) as rows, avg(score) as mean_score,
+       avg(cast(label as double)) as churn_rate, avg(score) - avg(cast(label as double)) as gap
+from lab where score is not null and not (isnan(score) or (not isfinite(score) and not isinf(score)))
+group by all
+"""
+
+
+def challenger_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's Staging version against its Production version, on the accounts that both have scored."""
+    return EV.compare_stages(rows_with_time(spark, root), resolve_stage_model(spark, root))

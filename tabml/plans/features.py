@@ -166,12 +166,12 @@ def _sql_indicator(c: str, v: str) -> str:
     return f"coalesce(cast({c} = '{v}' as bigint), 0) as {S.indicator_name(c, v)}"
 
 
-def features_select_sql(source: str) -> str:
-    """SELECT text of the churn feature rules over any bronze-shaped relation."""
+def features_select_sql(source: str, keep: str = "") -> str:
+    """SELECT text of the churn feature rules over any bronze-shaped relation; ``keep`` lists further columns."""
     return f"""
   select customerID, seniorCitizen, tenure, monthlyCharges, totalCharges,
          cast(case churnString when 'Yes' then 1 when 'No' then 0 end as integer) as churn,
-         {", ".join(_sql_indicator(c, v) for c, vs in S.CATEGORY_VALUES.items() for v in vs)}
+         {", ".join(_sql_indicator(c, v) for c, vs in S.CATEGORY_VALUES.items() for v in vs)}{keep}
   from {source}
   where customerID is not null
     and {" and ".join(f"{c} is not null and not (isnan({c}) or (not isfinite({c}) and not isinf({c})))" for c in S.NUMERIC_COLUMNS)}
