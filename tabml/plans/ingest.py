@@ -58,6 +58,12 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     return bronze
 
 
+def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Type the extract rows of headed CSV files, which carry their load columns, and publish them as ``bronze_ingest`` does."""
+    bronze, _ = publish_bronze(spark, X.read_extract_csv(spark, path, with_load_columns=True), f"{workspace(spark)}/churn")
+    return bronze
+
+
 def extract_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Extract rows failing validation, with the sorted names of their failing fields, written beside bronze."""
     return publish_quarantine(spark, X.quarantine_rows(raw_extract(spark, root)), f"{workspace(spark)}/churn")

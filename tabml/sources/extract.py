@@ -15,19 +15,28 @@ from tabml import schema as S
 from tabml.functions.text import canonical_value, parse_decimal, strip_blank
 
 
-def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_extract_csv(spark: SparkSession, path: str, with_load_columns: bool = False) -> DataFrame:
     """Read headed extract CSV files under the declared schema, binding columns by position.
 
-    Header names are ignored, malformed numbers are kept as text for validation,
-    and each row carries the file it came from.
+    Header names are ignored and every customer field is kept as text for
+    validation. Quotes inside a field are doubled, and a field may hold line
+    breaks, so each file is read by one task: land large extracts as many files.
+    ``with_load_columns`` says that the four load columns follow in the files;
+    otherwise each row carries the name and time of the file it came from.
     """
+    columns = S.RAW_EXTRACT_SCHEMA.names if with_load_columns else S.CUSTOMER_COLUMNS
     raw = spark.read.csv(
         path,
-        schema=S.RAW_EXTRACT_SCHEMA[: len(S.CUSTOMER_COLUMNS)],
+        schema=", ".join(f"{c} string" for c in columns),
         header=True,
         mode="PERMISSIVE",
         enforceSchema=True,
+        multiLine=True,
+        quote='"',
+        escape='"',
     )
+    if with_load_columns:
+        return raw.select(*S.CUSTOMER_COLUMNS, *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in S.LOAD_SCHEMA.fields])
     return raw.withColumn("src_file", F.col("_metadata.file_name")).withColumn(
         "landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     )
