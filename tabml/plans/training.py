@@ -227,13 +227,22 @@ def fit_model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def score_saved(features: DataFrame, path: str) -> DataFrame:
     """All feature columns plus the saved model's predicted class; inputs bound by name, label never passed."""
+    return scores_of_saved(features, path).drop("score")
+
+
+def scores_of_saved(features: DataFrame, path: str) -> DataFrame:
+    """All feature columns plus the saved model's predicted class and its score for class 1."""
+    from pyspark.ml.functions import vector_to_array
+
     model, meta = TR.load_model(path)
     by_key = {c.lower().replace("-", "_"): c for c in features.columns}
     cols = [by_key[n.lower().replace("-", "_")] for n in meta["inputs"]]
     inputs = [F.col(c).cast("double").alias(n) for c, n in zip(cols, meta["inputs"])]
     tagged = features.withColumn("_row", F.struct(*[F.col(c) for c in features.columns]))
     scored = model.transform(tagged.select("_row", *inputs))
-    return scored.select("_row.*", F.col("prediction").cast("double").alias("predictions"))
+    return scored.select(
+        "_row.*", F.col("prediction").cast("double").alias("predictions"), vector_to_array("probability")[1].alias("score")
+    )
 
 
 def batch_score(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabml import schema as S
 from tabml.functions.hashing import signed_bucket
-from tabml.plans import features, training, validation
+from tabml.plans import features, lifecycle, scoring, training, validation
 from tabml.session import source_version
 from tabml.streaming import jobs
 
@@ -73,3 +73,26 @@ def test_validation_without_requests_gives_no_rows(spark, sf001, tmp_path):
     events = spark.read.parquet(f"{sf001}/registry_events.parquet")
     events.where(~F.col("payload").contains("TRANSITION_REQUEST_CREATED")).write.parquet(str(tmp_path / "registry_events.parquet"))
     assert validation.version_validation_job(spark, str(tmp_path)).count() == 0
+
+
+def test_each_cycle_stages_a_new_version_and_scores_with_it(spark, sf01, monkeypatch):
+    monkeypatch.setattr(training, "search_candidates", lambda: [("logistic_regression", {"regParam": 0.1}, lambda p: training.TR.logistic(**p))])
+    first, second = (lifecycle.model_lifecycle_job(spark, sf01, "cycled").first() for _ in range(2))
+    assert second["version"] == first["version"] + 1
+    rows = features.feature_rows(spark, sf01)
+    assert first["verdict"] == second["verdict"] == "approve", (first, second)
+    stored = spark.read.parquet(scoring.predictions_table(spark))
+    for cycle in (first, second):
+        assert cycle["failed_checks"] == [] and cycle["stage"] == "Staging"
+        run = stored.where(F.col("run_id") == cycle["run_id"])
+        assert cycle["scored_rows"] == run.count() == rows.count()
+    want = training.score_saved(rows, training.registered_model(spark, "cycled", second["version"])).select(S.KEY, "predictions")
+    assert run.select(S.KEY, "predictions").exceptAll(want).isEmpty()
+
+
+def test_rejected_version_scores_nothing(spark, sf001, monkeypatch):
+    monkeypatch.setattr(training, "search_candidates", lambda: [("decision_tree", {"maxDepth": 2}, lambda p: training.TR.tree(max_depth=2))])
+    monkeypatch.setattr(lifecycle, "SIGNATURE", "{}")
+    got = lifecycle.model_lifecycle_job(spark, sf001, "unsigned").first()
+    assert (got["verdict"], got["stage"], got["run_id"], got["scored_rows"]) == ("reject", "None", None, 0)
+    assert "has_signature" in got["failed_checks"]
