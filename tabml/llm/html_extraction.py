@@ -32,6 +32,8 @@ INLINE = set(
 )
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = {"script", "style", "noscript", "template", "title", "head", "textarea", "svg", "iframe", "object"}
+#: Tags that can stand in a page's head. Any other tag, or text, ends a head that has no closing tag.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: Tags and words of class names or ids that tell what a part of a page is for, with what to expect of text there.
 EXPECTED = {
     "article": 2.0, "main": 2.0, "content": 1.0, "post": 0.5, "entry": 0.5, "story": 1.0,
@@ -64,6 +66,8 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append("\n")
+        if tag not in IN_HEAD:
+            self._close("head", within=IN_HEAD - {"template"} if tag == "body" else {"head"})
         if tag not in INLINE:
             self._end()
             if tag in ("p", "li", "td", "tr", "dt", "dd", "option"):
@@ -88,6 +92,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._close("head", within={"head"})
         if not any(tag in HIDDEN for tag, _ in self.open):
             self.text.append(data)
             if any(tag == "a" for tag, _ in self.open):

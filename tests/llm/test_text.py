@@ -102,6 +102,14 @@ def test_main_text_of_a_page(spark, tag):
     assert texts[0] == "Head & line\n\nFirst part goes on.\n\nSecond part." and texts[1:3] == ["", ""]
 
 
+@pytest.mark.parametrize("start", ["<body>", "<body><div>", "<div>", "", "<noscript><link href=x><body>"])
+def test_a_head_without_closing_tag_ends_where_the_body_begins(start):
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><noscript><img src=x>Off</noscript>\n"
+    found = html_extraction.blocks(f"{head}{start}First.<p>Second.</p></body></html>")
+    assert [text for text, _, _ in found] == ["First.", "Second."]
+    assert not any("head" in above for _, above, _ in found)
+
+
 def test_viterbi_equals_all_paths():
     from itertools import product
 
