@@ -1,6 +1,7 @@
 """Count the tokens that a unigram tokenizer would make, without making them.
 
 An Aho-Corasick automaton finds every vocabulary piece in a word in one pass.
+A word keeps all the spaces before it, since pieces may hold several spaces.
 Dynamic programming carries, for each place in the word, the best score of the
 text before it and the number of pieces of that best split. Of equal scores the
 split whose last piece is longest wins, as in the ``tokenizers`` library's
@@ -10,6 +11,7 @@ unigram model. A character that no piece covers counts as its UTF-8 bytes.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 SPACE = "▁"
+#: The first space of each run.
+BEGIN = re.compile(f"{SPACE}(?<!{SPACE}{SPACE})")
 UNKNOWN_PENALTY = 10.0
 CACHED = 600_000
 CACHED_LETTERS = 64
@@ -46,6 +50,7 @@ class Counter:
         for piece, score in pieces:
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
+        self.joined = any(SPACE in piece.lstrip(SPACE) for piece, _ in pieces)
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
         self.cache: dict[str, int] = {}
 
@@ -76,11 +81,20 @@ class Counter:
         return counts[-1]
 
     def text(self, text: str | None) -> int:
-        """The pieces of a text: words begin at spaces, and one space is put before the text."""
+        """The pieces of the best split of a text; one space is put before a text that begins with none.
+
+        Words begin at runs of spaces. Where a piece holds a space after a
+        letter, the text is one word.
+        """
         if not text:
             return 0
         text = text.replace(" ", SPACE)
-        words = text.removeprefix(SPACE).split(SPACE)
+        if self.joined:
+            words = [text.removeprefix(SPACE)]
+        elif SPACE * 2 in text:
+            words = BEGIN.split(text if text[0] == SPACE else SPACE + text)[1:]
+        else:
+            words = text.removeprefix(SPACE).split(SPACE)
         found = list(map(self.cache.get, words))
         if None in found:
             found = [self._learn(w) if n is None else n for w, n in zip(words, found)]

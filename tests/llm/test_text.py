@@ -34,6 +34,19 @@ def test_counts_equal_the_librarys_unigram_model():
         assert counter.text(text) == len(library.encode(text or "", add_special_tokens=False).ids), text
 
 
+def test_pieces_of_several_spaces_are_counted():
+    pieces = [("▁", -2.0), ("a", -1.0), ("b", -1.0), ("▁a", -2.5), ("▁▁", -2.5), ("▁▁▁▁", -3.0), ("▁▁b", -3.0)]
+    for more in [], [("a▁b", -1.5)]:
+        low = min(s for _, s in pieces)
+        library = Tokenizer(models.Unigram([("<unk>", low), *pieces, *more], unk_id=0))
+        library.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
+        counter = token_counts.Counter(pieces + more)
+        for text in ["a  b", "a b a", "  a", "a   ", "   ", *[" " * k + "a" + " " * n + "b " for k in range(4) for n in range(20)]]:
+            assert counter.text(text) == len(library.encode(text).ids), (text, more)
+    counter = token_counts.Counter(token_counts.vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    assert counter.text("a" + " " * 16 + "b") == 3
+
+
 def plain_hits(text, items, window):
     words = [w.decode() for w in decontamination.split_words(text.encode())] if text else []
     hit, found = set(), set()
