@@ -24,6 +24,8 @@ ALPHABET = 256
 BINS = 2000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: What means the same in capitals: the scheme and the host.
+CASELESS = r"^[^/?#]*://[^/?#]*"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -32,6 +34,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(whole, ADDRESS, 1), UPPER, LOWER), F.regexp_extract(whole, ADDRESS, 2)
 
 
+def model_text(url: Column) -> Column:
+    """The whole URL as the models read it, with scheme and host in lower case; empty for null."""
+    whole = F.coalesce(url, F.lit(""))
+    start = F.regexp_extract(whole, CASELESS, 0)
+    return F.concat(F.translate(start, UPPER, LOWER), F.substring(whole, F.length(start) + 1, F.length(whole)))
+
+
 def ruled(host: Column, path: Column, rules: list[tuple[str, str]]) -> tuple[Column, Column]:
     """The longest rule that fits and its verdict, else nulls.
 
@@ -107,18 +116,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     """Judge every URL: the row key, id, host, path, rule, verdict and score.
 
     Where a rule fits, its verdict holds; other URLs are allowed if their score
-    reaches the threshold. A null URL, or one without ``://``, has an empty host
-    and path and is judged by the models as an empty text. Repeated rows are
-    rows of their own.
+    reaches the threshold. The models read the whole URL, with its query and
+    fragment. A null URL, or one without ``://``, has an empty host and path, so
+    no rule fits it; null is judged by the models as an empty text. Repeated
+    rows are rows of their own.
     """
     rows = keyed(from_files(pages), id=id_col, url=url_col)
     host, path = host_and_path(F.col("url"))
-    rows = rows.select(*ROW_KEY, "id", host.alias("host"), path.alias("path"))
+    rows = rows.select(*ROW_KEY, "id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = ruled(F.col("host"), F.col("path"), rules)
     rows = written(rows.select("*", rule.alias("rule"), verdict.alias("ruled")), "urls")
     checked = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
     labels = [F.coalesce((F.col("ruled") == c), F.lit(False)).cast("int").alias(c) for c in ["allow", "block"]]
-    known = rows.select(*ROW_KEY, F.concat("host", "path").alias("body"), checked.alias("checked"), *labels)
+    known = rows.select(*ROW_KEY, model_text(F.col("url")).alias("body"), checked.alias("checked"), *labels)
     grams = _grams(known)
     learned = [F.sum(F.when(F.col("checked"), 0).otherwise(F.col(c))).alias(c) for c in ["allow", "block"]]
     gains = gram_scores(written(grams.groupBy("gram").agg(*learned), "url_grams"))

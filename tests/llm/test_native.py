@@ -62,6 +62,17 @@ def test_urls_are_judged_by_rule_then_by_model(spark, tmp_path):
     assert all(got[k + len(odd)]["verdict"] == ("allow" if k < 60 else "block") for k in range(120))
 
 
+def test_models_read_the_whole_url(spark, tmp_path):
+    known = [f"https://{host}.org/p/{k}?{query}#top" for host, query in [("good", "read=story"), ("bad", "click=spam")] for k in range(60)]
+    odd = [f"{start}?{query}" for start in ("https://x.net/p/5", "x.net/p/5") for query in ("read=story", "click=spam")]
+    path = str(tmp_path / "pages")
+    spark.createDataFrame(list(enumerate([*odd, *known])), "page_id long, url string").write.parquet(path)
+    found = url_filter.judge_urls(spark.read.parquet(path), [("allow", "good.org/"), ("block", "bad.org/")])
+    got = {r["id"]: r for r in found.where("id < 4").collect()}
+    assert [got[k]["verdict"] for k in range(4)] == ["allow", "block"] * 2
+    assert [(got[k]["host"], got[k]["path"]) for k in (1, 3)] == [("x.net", "/p/5"), ("", "")]
+
+
 def test_no_urls(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string").write.parquet(str(tmp_path / "none"))
     assert url_filter.judge_urls(spark.read.parquet(str(tmp_path / "none")), [("allow", "a/")]).count() == 0
