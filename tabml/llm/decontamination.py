@@ -130,7 +130,8 @@ def _search(items: list[tuple[str | None, list[bytes]]], window: int, slack: int
                 for item, words in items:
                     for exact, near, size in segment.passages(words, window, slack):
                         for kind, begins in enumerate((exact, near)):
-                            owners = np.searchsorted(segment.starts, begins, side="right") - 1
+                            # A near match may begin up to ``slack`` places before its document.
+                            owners = np.searchsorted(segment.starts, begins + slack, side="right") - 1
                             for doc, begin in zip(owners.tolist(), begins.tolist()):
                                 hit, *held = found.setdefault(doc, (set(), set(), set()))
                                 held[kind].add(item)

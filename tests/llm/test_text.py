@@ -79,6 +79,16 @@ def test_proximity_finds_a_passage_with_a_word_put_in(spark, docs):
     assert (row["n_hit"], row["items"], row["near_items"]) == (0, [], ["1"])
 
 
+def test_near_match_at_the_start_belongs_to_its_own_document(spark):
+    first, second, *rest = words = [f"word{k}" for k in range(13)]
+    swapped, others = " ".join([second, first, *rest]), " ".join([first, *rest] * 3)
+    texts = [swapped, others, swapped, "the end"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    got = {r["id"]: (r["n_hit"], r["near_items"]) for r in decontamination.contamination(table, benchmark).collect()}
+    assert got == {0: (0, ["1"]), 1: (0, []), 2: (0, ["1"]), 3: (0, [])}
+
+
 def test_toxicity_on_held_out_rows(spark, docs):
     toxic = [(k, f"some words {k} here. what a zorg{'abcde'[k % 5]} you are", "x") for k in range(60)]
     clean = [(100 + k, f"some words {k} here. what a fine day you had", "x") for k in range(60)]
