@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -43,13 +44,28 @@ def _file_row() -> list[Column]:
     return [F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")]
 
 
+#: Steps of a plan that leave each row of a file at most once.
+ROWWISE = {"Project", "Filter", "SubqueryAlias", "View", "LogicalRelation"}
+
+
+def _repeats_rows(df: DataFrame) -> bool:
+    """Whether df may hold a row of a file more than once, as after a join, a union or an explode."""
+    left = [df._jdf.queryExecution().analyzed()]
+    while left:
+        plan = left.pop()
+        if plan.nodeName().split(" ")[0] not in ROWWISE:
+            return True
+        left += [plan.children().apply(n) for n in range(plan.children().size())]
+    return False
+
+
 def from_files(df: DataFrame) -> DataFrame:
     """df itself if its rows can be told apart by file and position, else a written copy of it."""
     try:
         df.select(*_file_row())
-        return df
     except AnalysisException:
         return written(df, "rows")
+    return written(df, "rows") if _repeats_rows(df) else df
 
 
 def keyed(df: DataFrame, **columns: str) -> DataFrame:
@@ -72,6 +88,31 @@ def without_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
     return left.join(right, same[0] & same[1], "left_anti").drop(*names)
 
 
+def numbered(df: DataFrame, group: list[str], order: list[Column | str] | None = None) -> DataFrame:
+    """df with two more columns: each row's place in its group (``place``) and where the group starts (``start``).
+
+    Places count up from 0 without gaps in the given order, and equal rows are
+    told apart. start is the group's number of rows before it in the whole
+    table, so ``start + place`` is unique. Null groups are groups of their own.
+    Rows are sorted by ranges, so many tasks share a group that holds much of
+    the table.
+    """
+    ties = fresh_names(df, ROW_KEY)
+    rows = written(df, "unordered").select("*", *[c.alias(n) for c, n in zip(_file_row(), ties)])
+    rows = rows.orderBy(*group, *(order or []), *ties).drop(*ties)
+    task, at = F.spark_partition_id().alias("task"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = written(rows.select("*", task, at.alias("at")), "ordered")
+    before = F.sum("count").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    tasks = rows.groupBy("task").count().select("task", F.coalesce(before, F.lit(0)).alias("before"))
+    rows = rows.join(written(tasks, "tasks"), "task").withColumn("place", F.col("before") + F.col("at")).drop("task", "before", "at")
+    if not group:
+        return rows.withColumn("start", F.lit(0).cast("long"))
+    starts = rows.groupBy(*[F.col(g).alias(f"of_{g}") for g in group]).agg(F.min("place").alias("start"))
+    same = [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in group]
+    joined = rows.join(written(starts, "starts"), reduce(Column.__and__, same)).drop(*[f"of_{g}" for g in group])
+    return joined.withColumn("place", F.col("place") - F.col("start"))
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that few texts are unpacked at a time."""
     for batch in batches:

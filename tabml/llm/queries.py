@@ -16,6 +16,8 @@ from tabml.llm import (
     decontamination,
     exact_dedup,
     html_extraction,
+    manifest,
+    packing,
     secret_scan,
     sharding,
     simhash,
@@ -136,3 +138,30 @@ def extracted_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.select("page_id", "url", html_extraction.main_text(field).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which training sequence each piece of each document stands in, and where: one row for each piece."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+    pieces = packing.cut_texts(table(spark, root, "documents"), path, "doc_id", "text")
+    return packing.pack(pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the manifest of the table, and whether its current fields still lead to the root.
+
+    To show what a check finds, about a seventh of the documents are checked with
+    a changed n_chars.
+    """
+    docs = table(spark, root, "documents")
+    fields = {c: F.col(c) for c in ["doc_id", "source", "lang", "n_chars", "text"]}
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaves = docs.select(
+        "doc_id", "lang", manifest.row_digest(*fields.values()).alias("leaf"),
+        manifest.row_digest(*(fields | {"n_chars": changed}).values()).alias("now"),
+    )
+    proved = manifest.prove(leaves, "lang", ["doc_id"], "leaf")
+    folded = manifest.folded(F.col("now"), F.col("steps")).alias("folded_root")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("steps")), 256).alias("proof_sha256"), folded
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
