@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabml.llm import (
     bpe,
+    collocations,
     decontamination,
     exact_dedup,
     html_extraction,
@@ -165,3 +166,8 @@ def document_proofs(spark: SparkSession, root: str) -> DataFrame:
     return proved.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("steps")), 256).alias("proof_sha256"), folded
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases that stand out most in each language of the documents: lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(table(spark, root, "documents"))
