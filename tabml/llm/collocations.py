@@ -1,6 +1,6 @@
 """Mine phrases: words that stand together far more often than apart.
 
-Texts are gathered into chunks of about a million words of one language, held
+Texts are gathered into chunks of up to some million words of one language, held
 as numbers. Words are numbered by their frequency in the whole corpus, so the
 pairs of a chunk fall into square tiles of which few hold most pairs. These are
 counted by direct address, one cell for each pair; the sparse tiles as sorted
@@ -9,7 +9,9 @@ pairs that these form are phrases of three and four words.
 
 Only frequent words and pairs are passed on: no phrase is more frequent than
 its parts. Chunks are counted before anything is shuffled, so a common pair
-sends one row for each chunk.
+sends one row for each chunk. A bitmap of fixed size, which every task holds,
+tells most of the rare pairs apart before the frequent ones go back to their
+chunks.
 """
 
 from __future__ import annotations
@@ -18,17 +20,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.llm.common import numbered, slices, written
 
-CHUNK_WORDS = 1 << 20
+#: Words of all languages that a task gathers before it passes on their chunks.
+CHUNK_WORDS = 1 << 22
 SIDE = 1024
 #: Tiles further out than this along a side are sparse.
 GRID = 32
 DENSE = SIDE * SIDE // 16
+MARKS = 1 << 26
 #: A-Z become a-z, a tab a space, and what ends a piece a full stop.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 9)
 
@@ -54,7 +58,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, (numbers, parts) in held.items():
             stream = np.concatenate(parts)
             row = {
-                "chunk": chunk, "lang": lang, "stream": stream.tobytes(), "words": [w.decode() for w in numbers],
+                "chunk": chunk, "lang": lang, "stream": _packed(stream), "words": [w.decode() for w in numbers],
                 "counts": np.bincount(stream, minlength=len(numbers)).tolist(),
             }
             chunk += 1
@@ -99,34 +103,64 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _ranked(chunk: pa.Table, known: pa.Table) -> pa.Table:
-    """The chunk with its words as ranks among its frequent ones, most frequent in the corpus first; -1 for the others."""
+    """The chunk with its words as ranks among its frequent ones, from 1 for the most frequent in the corpus; 0 for the others."""
     ids = np.sort(known["id"].to_numpy())
-    ranks = np.full(max(known["at"].to_numpy().max(initial=0), _numbers(chunk["stream"][0]).max(initial=0)) + 1, -1, dtype=np.int32)
-    ranks[known["at"].to_numpy()] = np.searchsorted(ids, known["id"].to_numpy())
+    ranks = np.full(max(known["at"].to_numpy().max(initial=0), _numbers(chunk["stream"][0]).max(initial=0)) + 1, 0, dtype=np.int32)
+    ranks[known["at"].to_numpy()] = np.searchsorted(ids, known["id"].to_numpy()) + 1
     stream = ranks[_numbers(chunk["stream"][0])]
-    return pa.table({"chunk": chunk["chunk"], "stream": [stream.tobytes()], "ids": [ids.astype(np.int64).tobytes()]})
+    return pa.table({"chunk": chunk["chunk"], "stream": [_packed(stream)], "ids": [_packed(ids)]})
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers with their lowest bytes first, then the next ones: small numbers compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
 def _numbers(packed: pa.Scalar, kind: type = np.int32) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), dtype=kind)
+    planes = np.frombuffer(packed.as_buffer(), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _mark(head: Column | np.ndarray, tail: Column | np.ndarray) -> Column | np.ndarray:
+    """The bit of a pair in the bitmap, the same for columns and arrays."""
+    return (head * 1_000_003 + tail) % MARKS
+
+
+def _marks(pairs: DataFrame) -> np.ndarray:
+    """A bitmap with the bits of all ``pairs`` set; ``MARKS`` bits, whatever the number of pairs."""
+    bit = _mark(F.col("head"), F.col("tail"))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    found = pairs.groupBy(F.floor(bit / 64).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 64, dtype=np.int64)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return marks
+
+
+def _word_pairs(marks: Broadcast | None = None):
+    """The pairs of frequent words in each chunk: chunk, head, tail, count. With marks, only pairs whose bit is set."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for chunk, stream, ids in zip(rows["chunk"], rows["stream"], rows["ids"]):
+                ranks, ids = _numbers(stream) - 1, _numbers(ids, np.int64)
+                both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
+                head, tail, n = count_pairs(ranks[:-1][both], ranks[1:][both])
+                head, tail = ids[head], ids[tail]
+                if marks is not None:
+                    bit = _mark(head, tail)
+                    known = marks.value[bit // 64] >> bit % 64 & 1 == 1
+                    head, tail, n = head[known], tail[known], n[known]
+                for k in range(0, len(n), 1 << 16):
+                    part = slice(k, k + (1 << 16))
+                    same = np.full(len(n[part]), chunk.as_py())
+                    yield pa.RecordBatch.from_pydict({"chunk": same, "head": head[part], "tail": tail[part], "n": n[part]})
 
-def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of frequent words in each chunk: chunk, first and second word, count."""
-    for rows in batches:
-        for chunk, stream, ids in zip(rows["chunk"], rows["stream"], rows["ids"]):
-            ranks, ids = _numbers(stream), _numbers(ids, np.int64)
-            both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
-            left, right, n = count_pairs(ranks[:-1][both], ranks[1:][both])
-            for k in range(0, len(n), 1 << 16):
-                part = slice(k, k + (1 << 16))
-                same = np.full(len(n[part]), chunk.as_py())
-                yield pa.RecordBatch.from_pydict({"chunk": same, "head": ids[left[part]], "tail": ids[right[part]], "n": n[part]})
+    return run
 
 
 def _longer(chunk: pa.Table, pairs: pa.Table) -> pa.Table:
     """Pairs of frequent pairs in a chunk that make phrases of 3 or 4 words: words, head, tail, count."""
-    ranks, ids = _numbers(chunk["stream"][0]), _numbers(chunk["ids"][0], np.int64)
+    ranks, ids = _numbers(chunk["stream"][0]) - 1, _numbers(chunk["ids"][0], np.int64)
     known = np.sort(pairs["id"].to_numpy())
     out = []
     if len(known):
@@ -171,10 +205,11 @@ def frequent_phrases(texts: DataFrame, lang_col: str, text_col: str, least: int)
     ranked = chunks.select("chunk", "stream").groupBy("chunk").cogroup(known.groupBy("chunk"))
     ranked = written(ranked.applyInArrow(_ranked, "chunk long, stream binary, ids binary"), "phrase_ranks")
 
-    in_chunks = ranked.mapInArrow(_word_pairs, "chunk long, head long, tail long, n long")
-    pairs = written(in_chunks.groupBy("head", "tail").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "phrase_pairs")
+    counted = "chunk long, head long, tail long, n long"
+    pairs = written(ranked.mapInArrow(_word_pairs(), counted).groupBy("head", "tail").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "phrase_pairs")
     pairs = _by_frequency(pairs.join(words.select("lang", F.col("id").alias("head")), "head"), "head", "tail")
-    known = in_chunks.join(pairs, ["head", "tail"]).select("chunk", "head", "tail", "id")
+    marks = ranked.sparkSession.sparkContext.broadcast(_marks(pairs))
+    known = ranked.mapInArrow(_word_pairs(marks), counted).join(pairs, ["head", "tail"]).select("chunk", "head", "tail", "id")
     longer = ranked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_longer, "words long, head long, tail long, n long")
     longer = longer.groupBy("words", "head", "tail").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
 
