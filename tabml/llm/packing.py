@@ -14,6 +14,7 @@ place there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,19 @@ from tabml.llm.common import fresh_names, numbered, slices
 CAPACITY = 2048
 
 
+@dataclass
+class Shared:
+    """An encoder that a Python worker makes once and keeps, with the words that it has learned, for all its tasks."""
+
+    settings: str
+    made: Encoder | None = None
+
+    def encoder(self) -> Encoder:
+        if self.made is None:
+            self.made = Encoder(self.settings)
+        return self.made
+
+
 def cut_texts(
     texts: DataFrame, tokenizer: str, id_col: str, text_col: str, capacity: int = CAPACITY, end: int = 0
 ) -> DataFrame:
@@ -36,11 +50,11 @@ def cut_texts(
     a null text has nothing else. Only texts longer than ``capacity`` are cut.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        settings = texts.sparkSession.sparkContext.broadcast(file.read())
+        shared = texts.sparkSession.sparkContext.broadcast(Shared(file.read()))
     rows = texts.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(settings.value)
+        encoder = shared.value.encoder()
         for batch in slices(batches):
             out = []
             for i, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
