@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tabml.llm.common import numbered, slices, written
 
 #: Words of all languages that a task gathers before it passes on their chunks.
-CHUNK_WORDS = 1 << 22
+CHUNK_WORDS = 1 << 21
 SIDE = 1024
 #: Tiles further out than this along a side are sparse.
 GRID = 32
