@@ -363,60 +363,34 @@ def monthly_retrain_job(spark: SparkSession, root: str, model_name: str = "churn
     return register_best(spark, trials, trials_path, model_name, versions, FP.FEATURE_TABLE)
 
 
-SHAP_COALITIONS = 128
 SHAP_SEED = 520692802
 
 
-def explain_boosted(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Kernel SHAP of the boosted baseline's predicted class for every val row, 100 background rows.
+def explain_boosted(spark: SparkSession, root: str, seed: int = SHAP_SEED) -> tuple[DataFrame, DataFrame]:
+    """Shapley values of the boosted baseline's predicted class for every val row, against 100 background rows.
 
     The model is the one the baseline job saved for these tables (fitted first when none is saved).
 
-    Imputation and scaling act column by column, so coalition rows are built
-    from already scaled example and background values. Each example's key-hash
-    slot is computed once. The trees are read into flat arrays, and each task
-    scores its examples' coalition rows with them in NumPy, so the
-    examples x coalitions x background rows never leave their task.
+    Imputation and scaling act column by column, so walks lead from already
+    scaled background values to scaled example values. An example's key-hash
+    slot stays its own on every walk. Tasks hold the model's leaves as arrays.
     """
     from pyspark.ml import PipelineModel
     from pyspark.ml.functions import vector_to_array
 
     from tabml.operators import explain as XP
-    from tabml.operators.boosting import ensemble_arrays, ensemble_margin
+    from tabml.operators.boosting import class_walks, ensemble_leaves
 
     model, split, data, _, _ = fit_boosted_baseline(spark, root, reuse=True)
     stages = model.stages
     scale = PipelineModel(stages=stages[:2])
-    key_stages, booster = stages[3:7], stages[-1]
     background = SA.sample_n(TR.labelled_frame(FP.feature_rows(spark, root), INPUTS, keep=[S.KEY]), S.KEY, 100, FP.SAMPLE_SEED)
     bg = [[float(r[c]) for c in INPUTS] for r in scale.transform(background).select(*INPUTS).collect()]
-    val = data.where("split = 'val'")
-    hashed = PipelineModel(stages=key_stages).transform(scale.transform(val))
-    examples = hashed.select(
-        S.KEY, *INPUTS,
-        F.col("_kh_bucket").cast("int").alias("_hb"),
-        vector_to_array("_kh_scaled")[F.col("_kh_bucket").cast("int")].alias("_hv"),
-    )
-    trees, eta, depth = ensemble_arrays(booster)
-    n_inputs = len(INPUTS)
-
-    def make_predict():
-        import numpy as np
-
-        def predict(x, extra):
-            hb, hv = int(extra["_hb"]), float(extra["_hv"])
-
-            def feature_value(f):
-                rows = np.arange(len(x))
-                inside = np.clip(f, 0, n_inputs - 1)
-                hashed_value = np.where(f - n_inputs == hb, hv, 0.0)
-                return np.where(f < n_inputs, x[rows, inside], hashed_value)
-
-            return (ensemble_margin(trees, eta, depth, len(x), feature_value) > 0).astype("float64")
-
-        return predict
-
-    out = XP.kernel_shap_in_tasks(examples, bg, INPUTS, make_predict, SHAP_COALITIONS, SHAP_SEED, extras=["_hb", "_hv"])
+    hashed = PipelineModel(stages=stages[3:7]).transform(scale.transform(data.where("split = 'val'")))
+    slot = F.col("_kh_bucket").cast("int")
+    examples = hashed.select(S.KEY, *INPUTS, slot.alias("slot"), vector_to_array("_kh_scaled")[slot].alias("value"))
+    leaves = ensemble_leaves(stages[-1])
+    out = XP.sampled_shapley(examples, len(bg), INPUTS, lambda: class_walks(leaves, bg), seed, extras=["slot", "value"])
     return out, split
 
 
