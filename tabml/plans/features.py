@@ -12,10 +12,10 @@ from tabml.operators import features as FE
 from tabml.operators import sampling as SA
 from tabml.plans import ingest as I_SQL
 from tabml.plans.ingest import raw_extract
-from tabml.session import new_run_dir, read_table, source_version, workspace
+from tabml.session import read_table, source_version, store_dir, workspace
 from tabml.sources import extract as X
 from tabml.sources import tables
-from tabml.sources.store import VersionedStore
+from tabml.sources.store import KeyedStore
 
 FEATURE_TABLE = "churn.churn_features"
 FEATURE_DESCRIPTION = (
@@ -31,33 +31,71 @@ def _quarantine(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size("problems") > 0).select("src_file", "src_row", F.col("raw_customerID").alias(S.KEY), "problems")
 
 
-class BronzeStore(VersionedStore):
-    """Current bronze snapshot (one row per account), processed-file ledger and quarantine."""
+class ChurnStore(KeyedStore):
+    """The current bronze snapshot and the feature table, one row per account each, kept up to date file by file.
 
-    def merge(self, raw: DataFrame) -> DataFrame:
-        """Merge the rows of files not yet processed; returns the committed snapshot.
+    A version also holds the files processed so far and the invalid rows of its
+    own files. All of it is committed together, so a stop in between can't
+    leave the parts out of step.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, parts: int = 32):
+        super().__init__(spark, path, S.KEY, parts)
+
+    def snapshot(self) -> DataFrame:
+        """The latest row of every account."""
+        rows = self.keyed("snapshot")
+        return self.spark.createDataFrame([], S.BRONZE_SCHEMA) if rows is None else rows
+
+    def features(self) -> DataFrame:
+        """The feature table of the snapshot."""
+        rows = self.keyed("features")
+        return FE.churn_features(self.spark.createDataFrame([], S.BRONZE_SCHEMA)) if rows is None else rows
+
+    def merge(self, raw: DataFrame) -> str | None:
+        """Merge the files that are new, or have more rows than when they were merged; returns the new version, if any.
 
-        The new snapshot is the latest row per key over the old snapshot and the
-        new rows, so the result does not depend on file order or repeats.
+        The snapshot holds each account's latest row, so the result does not
+        depend on the order of files or on repeats. Only parts with an account
+        whose latest row changed are written again.
         """
+        files = raw.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows"))
         ledger = self.read("files")
-        fresh = raw if ledger is None else raw.join(ledger, "src_file", "left_anti")
-        flagged = X.type_and_flag(fresh).persist()
-        files = flagged.select("src_file").distinct()
-        if not files.limit(1).collect():
-            flagged.unpersist()
-            return self.read("snapshot") if self.latest() else self.spark.createDataFrame([], S.BRONZE_SCHEMA)
-        typed = flagged.select(*[f.name for f in S.BRONZE_SCHEMA.fields])
-        current = self.read("snapshot")
-        merged_in = typed if current is None else current.unionByName(typed)
-        folder = self.next_version()
-        FE.latest_snapshot(merged_in).write.parquet(f"{folder}/snapshot")
-        ledger_next = files if ledger is None else ledger.unionByName(files).distinct()
-        ledger_next.write.parquet(f"{folder}/files")
-        _quarantine(flagged).write.parquet(f"{folder}/quarantine")
-        self.commit(folder)
-        flagged.unpersist()
-        return self.read("snapshot")
+        fresh = files if ledger is None else files.join(ledger, ["src_file", "rows"], "left_anti")
+        if fresh.isEmpty():
+            return None
+        version = self.next_version()
+        fresh.write.parquet(f"{version}/new_files")
+        fresh = self.spark.read.parquet(f"{version}/new_files")
+        rows = raw if ledger is None else raw.join(fresh, "src_file", "left_semi")
+        _quarantine(X.type_and_flag(rows)).write.parquet(f"{version}/quarantine")
+        FE.latest_snapshot(X.type_extract(rows)).withColumn("part", self.part()).write.parquet(f"{version}/incoming")
+        incoming = self.spark.read.parquet(f"{version}/incoming")
+
+        layout, current = {}, self.keyed("snapshot")
+        if current is not None:
+            order = [F.struct(*[d[c] for c in FE.SNAPSHOT_ORDER]) for d in (incoming, current)]
+            incoming = incoming.join(current, (incoming[S.KEY] == current[S.KEY]) & (order[0] <= order[1]), "left_anti")
+        # No more than the store has parts.
+        parts = [r["part"] for r in incoming.select("part").distinct().collect()]
+        if parts:
+            changed, old = incoming.drop("part"), self.keyed("snapshot", parts)
+            merged = changed if old is None else old.join(changed, S.KEY, "left_anti").select(*changed.columns).unionByName(changed)
+            layout["snapshot"] = self.replace(version, "snapshot", merged, parts)
+            now = self.spark.read.parquet(*[f for part, f in layout["snapshot"].items() if part in parts])
+            features = FE.churn_features(now)
+            tables.check_keys(features, [S.KEY])
+            layout["features"] = self.replace(version, "features", features, parts)
+        self.write_layout(version, layout or {name: self.folders(name) for name in ("snapshot", "features")})
+        done = fresh if ledger is None else fresh.unionByName(ledger.join(fresh, "src_file", "left_anti"))
+        done.write.parquet(f"{version}/files")
+        self.commit(version)
+        return version
+
+
+def churn_store(spark: SparkSession, root: str) -> ChurnStore:
+    """The store that the incremental jobs over the tables at root share; it lasts between runs."""
+    return ChurnStore(spark, store_dir(spark, "churn_store", root))
 
 
 def current_bronze(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
@@ -76,9 +114,17 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all landed extract files into a fresh bronze store and return the current snapshot."""
-    store = BronzeStore(spark, new_run_dir(spark, "bronze_upsert"))
-    return store.merge(raw_extract(spark, root))
+    """Merge the extract files that landed since the last run and return every account's latest row."""
+    store = churn_store(spark, root)
+    store.merge(raw_extract(spark, root))
+    return store.snapshot()
+
+
+def feature_table_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the extract files that landed since the last run and return the feature table of all accounts."""
+    store = churn_store(spark, root)
+    store.merge(raw_extract(spark, root))
+    return store.features()
 
 
 def churn_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -228,47 +274,3 @@ select o_orderkey,
   coalesce(cast(o_orderpriority = '5-LOW' as bigint), 0) as o_orderpriority_5_LOW
 from orders
 """
-
-
-class FeatureStore(VersionedStore):
-    """Bronze snapshot, processed-file ledger and feature table, committed together per merge.
-
-    Writing all three into one version folder means a stop between the bronze
-    merge and the feature rewrite can never leave them out of step.
-    """
-
-    def merge(self, raw: DataFrame) -> DataFrame:
-        """Merge unprocessed extract files; rewrite features only for accounts whose snapshot changed."""
-        ledger = self.read("files")
-        fresh = raw if ledger is None else raw.join(ledger, "src_file", "left_anti")
-        flagged = X.type_and_flag(fresh).persist()
-        files = flagged.select("src_file").distinct()
-        if not files.limit(1).collect():
-            flagged.unpersist()
-            return self.read("features") if self.latest() else FE.churn_features(self.spark.createDataFrame([], S.BRONZE_SCHEMA))
-        old_snapshot = self.read("snapshot")
-        old_features = self.read("features")
-        typed = flagged.select(*[f.name for f in S.BRONZE_SCHEMA.fields])
-        merged_in = typed if old_snapshot is None else old_snapshot.unionByName(typed)
-        folder = self.next_version()
-        FE.latest_snapshot(merged_in).write.parquet(f"{folder}/snapshot")
-        snapshot = self.spark.read.parquet(f"{folder}/snapshot")
-        ident = [S.KEY, "src_file", "src_row"]
-        changed = snapshot if old_snapshot is None else snapshot.join(old_snapshot.select(*ident), ident, "left_anti")
-        changed_keys = changed.select(S.KEY)
-        rebuilt = FE.churn_features(changed)
-        kept = None if old_features is None else old_features.join(changed_keys, S.KEY, "left_anti")
-        features = rebuilt if kept is None else kept.unionByName(rebuilt)
-        tables.check_keys(features, [S.KEY])
-        features.write.parquet(f"{folder}/features")
-        (files if ledger is None else ledger.unionByName(files).distinct()).write.parquet(f"{folder}/files")
-        _quarantine(flagged).write.parquet(f"{folder}/quarantine")
-        self.commit(folder)
-        flagged.unpersist()
-        return self.read("features")
-
-
-def feature_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Bring a fresh feature store up to date with every landed extract file."""
-    store = FeatureStore(spark, new_run_dir(spark, "feature_upsert"))
-    return store.merge(raw_extract(spark, root))

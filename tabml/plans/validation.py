@@ -15,7 +15,7 @@ from tabml.plans import features as FP_SQL
 from tabml.plans import registry as RG_SQL
 from tabml.plans.features import feature_rows
 from tabml.plans.registry import decoded_events, model_versions, training_runs
-from tabml.session import new_run_dir, read_table
+from tabml.session import read_table, store_dir
 from tabml.sources.store import VersionedStore
 
 VERSION = VA.VERSION
@@ -112,8 +112,8 @@ def validate_requests(spark: SparkSession, root: str, store_path: str) -> DataFr
 
 
 def version_validation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Decide every staging request in the registry: the version's verdict, or unknown_version."""
-    out = validate_requests(spark, root, new_run_dir(spark, "version_validation"))
+    """Decide the staging requests that came since the last run, and return all decisions: the verdict, or unknown_version."""
+    out = validate_requests(spark, root, store_dir(spark, "version_validation", root))
     return out.select("event_id", *VERSION, "verdict")
 
 

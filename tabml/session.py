@@ -46,6 +46,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def store_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder in which a job keeps what it remembers of the tables at root; every run gets the same one."""
+    return f"{workspace(spark)}/{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def source_version(spark: SparkSession, root: str, names: tuple[str, ...] = ("customer_extract",)) -> str:
     """The tables' folder with a digest of their files' names, sizes and times: it changes when the data does."""
     digest = hashlib.sha256()

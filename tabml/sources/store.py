@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 MARKER = "_COMMITTED"
@@ -74,3 +75,43 @@ class VersionedStore:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
+
+
+class KeyedStore(VersionedStore):
+    """A versioned store whose tables hold one row for each key, split into parts by a hash of the key.
+
+    A version writes only the parts that change and refers to the folders of
+    earlier versions for the others, so a merge costs what it changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, parts: int = 32):
+        super().__init__(spark, path)
+        self.key, self.parts = key, parts
+
+    def part(self) -> Column:
+        """The part that a row's key belongs to."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
+    def folders(self, table: str) -> dict[int, str]:
+        """Where the newest version finds each part of a table; parts without rows have no folder."""
+        layout = self.read("layout")
+        rows = [] if layout is None else layout.where(F.col("name") == table).collect()
+        return {r["part"]: r["folder"] for r in rows}
+
+    def keyed(self, table: str, parts: list[int] | None = None) -> DataFrame | None:
+        """The rows of a table, or of some of its parts; None if there are none."""
+        found = [folder for part, folder in sorted(self.folders(table).items()) if parts is None or part in parts]
+        return self.spark.read.parquet(*found) if found else None
+
+    def replace(self, version: str, table: str, rows: DataFrame, parts: list[int]) -> dict[int, str]:
+        """Write ``rows`` as the new content of the given parts; returns the table's folders after that."""
+        target = f"{version}/{table}"
+        rows.withColumn("part", self.part()).repartition("part").write.partitionBy("part").parquet(target)
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(target))]
+        new = {int(name.split("=")[1]): f"{target}/{name}" for name in names if name.startswith("part=")}
+        return {part: folder for part, folder in self.folders(table).items() if part not in parts} | new
+
+    def write_layout(self, version: str, layout: dict[str, dict[int, str]]) -> None:
+        """Record the folders of every table with a version that is not yet committed."""
+        rows = [(name, part, folder) for name, folders in layout.items() for part, folder in folders.items()]
+        self.spark.createDataFrame(rows, "name string, part int, folder string").coalesce(1).write.parquet(f"{version}/layout")
