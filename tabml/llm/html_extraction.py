@@ -44,6 +44,22 @@ EXPECTED = {
     "related": -6.0, "share": -6.0, "social": -6.0, "navigation": -6.0, "disqus": -6.0, "copyright": -6.0, "login": -6.0,
 }
 MAIN = {"article", "main"}
+#: Class names that begin so tell a state of the page, not what an element is for.
+STATES = {"has", "no", "not", "is", "with", "without", "show", "hide"}
+
+
+def purposes(tag: str, names: str) -> set[str]:
+    """What an element's class names and ids call it: the last word of each, such as notice for cookie-notice.
+
+    Those of a whole page say what it has somewhere. An article that is called
+    a post stays one, whatever else is added.
+    """
+    words = [re.findall("[a-z]+", name) for name in names.lower().split()]
+    found = {w[-1] for w in words if w and w[-1] in EXPECTED and (len(w) == 1 or w[0] not in STATES)}
+    if tag in ("html", "body"):
+        return set()
+    good = {w for w in found if EXPECTED[w] > 0}
+    return good if tag in MAIN and good else found
 
 
 class Blocks(HTMLParser):
@@ -74,8 +90,7 @@ class Blocks(HTMLParser):
                 self._close(tag, within={"p", *INLINE} if tag == "p" else {tag, "p", *INLINE})
         if tag not in EMPTY:
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            words = re.findall(r"[a-z]+", named.lower())
-            self.open.append((tag, frozenset([tag, *(w for w in words if w in EXPECTED)])))
+            self.open.append((tag, frozenset([tag, *purposes(tag, named)])))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

@@ -83,3 +83,14 @@ def test_components_of_chains_stars_and_rings(spark):
 def test_empty_tables(docs):
     empty = docs([])
     assert exact_dedup.exact_duplicates(empty).count() == simhash.near_duplicates(empty).count() == 0
+
+
+def test_exploded_rows_are_rows_of_their_own(docs):
+    from pyspark.sql import functions as F
+
+    import corpus_pipeline
+
+    twice = docs([(n, f"some words of text number {n} " * 5) for n in range(20)]).withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(twice.sparkSession, twice, "")
+        assert kept.columns == twice.columns and kept.count() <= 20

@@ -152,3 +152,19 @@ def test_empty_documents_table(spark, docs):
     assert decontamination.contamination(empty, benchmark).count() == 0
     assert decontamination.contamination(docs([(1, "a")], "one"), benchmark).first()["n_hit"] == 0
     assert empty.select(F.col("text")).count() == 0
+
+
+@pytest.mark.parametrize("body, article", [
+    ("has-sidebar", "post"), ("single-post comments-open", ""), ("", "post share"), ("no-comments menu", "story related"),
+])
+def test_class_names_of_the_whole_page_hide_nothing(body, article):
+    page = PAGE.replace("{tag}", "article").replace("<body>", f'<body class="{body}">').replace("<article>", f'<article class="{article}">')
+    found = html_extraction.blocks(page)
+    field = html_extraction.expectations()
+    kept = [text for (text, *_), keep in zip(found, field.labels([html_extraction.features(*b) for b in found])) if keep]
+    assert kept == ["Head & line", "First part goes on.", "Second part."]
+
+
+def test_a_comment_in_its_own_article_is_a_comment():
+    (text, above, _), = html_extraction.blocks('<article class="comment">Nice one, thanks!</article>')
+    assert not html_extraction.marked_main(above)
