@@ -31,6 +31,20 @@ def test_secrets_match_python_patterns_and_owners_are_counted(docs):
     assert secret_scan.find_secrets(docs([], "empty")).count() == 0
 
 
+def test_copies_within_one_owner_are_examples(docs):
+    shared, own = "Qw7" * 9, "Zx9" * 9  # made-up credentials
+    rows = [(n, f"see {shared}", "one owner") for n in range(30)] + [(50, f"see {own}", "one owner"), (51, f"see {own}", None)]
+    found = {r["id"]: r for r in secret_scan.find_secrets(docs(rows), max_repositories=20).collect()}
+    assert all(found[n]["spans"] == [] and found[n]["n_examples"] == 1 for n in range(30))
+    assert [s["value"] for n in (50, 51) for s in found[n]["spans"]] == [own, own]
+
+
+def test_many_secrets_in_one_text(docs):
+    text = " ".join(f"token=abcdef{n:06d}" for n in range(60_000))  # made-up tokens
+    (row,) = secret_scan.find_secrets(docs([(1, text)])).select(F.size(F.filter("spans", lambda s: s["kind"] == "assign")).alias("n"), F.col("spans")[1]["start"].alias("second")).collect()
+    assert row["n"] == 60_000 and row["second"] == len("token=abcdef000000 ")
+
+
 def test_shards_are_even_gapless_and_stable(spark, docs, tmp_path):
     rows = [(n, "x" * (n % 97)) for n in range(3000)] + [(None, None)] * 3 + [(1, "x")]
     records = sharding.measured(docs(rows))
