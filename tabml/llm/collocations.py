@@ -1,7 +1,7 @@
 """Mine phrases: words that stand together far more often than apart.
 
-Texts are gathered into chunks of up to some million words of one language, held
-as numbers. Words are numbered by their frequency in the whole corpus, so the
+Texts are gathered into chunks of up to a million words of one language, held as
+numbers. Words are numbered by their frequency in the whole corpus, so the
 pairs of a chunk fall into square tiles of which few hold most pairs. These are
 counted by direct address, one cell for each pair; the sparse tiles as sorted
 coordinates. The frequent pairs are numbered by frequency in turn, and the
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tabml.llm.common import numbered, slices, written
 
 #: Words of all languages that a task gathers before it passes on their chunks.
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 20
 SIDE = 1024
 #: Tiles further out than this along a side are sparse.
 GRID = 32
@@ -62,6 +62,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "counts": np.bincount(stream, minlength=len(numbers)).tolist(),
             }
             chunk += 1
+            parts.clear()
             yield pa.RecordBatch.from_pylist([row], CHUNK)
 
     for rows in slices(batches, 256):
