@@ -114,12 +114,24 @@ def exact_auc(rows: DataFrame, by: list[str] = VERSION) -> DataFrame:
     )
 
 
-def approx_auc(rows: DataFrame, by: list[str] = VERSION, buckets: int = 10_000) -> DataFrame:
-    """ROC AUC from a score histogram: pairs in one bucket count half. One aggregation, one small window."""
-    b = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(-1)), F.lit(buckets)).cast("int")
-    hist = rows.groupBy(*by, b.alias("bucket")).agg(
+def approx_auc(rows: DataFrame, by: list[str] = VERSION, k: int = 4096) -> DataFrame:
+    """ROC AUC from a histogram whose buckets follow the scores, however close together these lie.
+
+    A quantile sketch of each group, of a size that ``k`` bounds, gives the
+    limits between 1,024 buckets of about as many scores each. A score's bucket is
+    found by halving, and pairs in one bucket count half.
+    """
+    steps = [1 << n for n in reversed(range(10))]
+    shares = F.lit([n / 1024 for n in range(1, 1024)])
+    sketch = F.kll_sketch_agg_double(F.col("score").cast("double"), k)
+    limits = rows.groupBy(*by).agg(sketch.alias("sketch")).select(*by, F.kll_sketch_get_quantile_double("sketch", shares).alias("limits"))
+    counts = rows.groupBy(*by, F.col("score").cast("double").alias("score")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
+    bucket = F.aggregate(
+        F.lit(steps), F.lit(0), lambda at, step: at + F.when(F.get("limits", at + step - 1) < F.col("score"), step).otherwise(0)
+    )
+    hist = counts.join(limits, by).groupBy(*by, bucket.alias("bucket")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     w = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     return (
         hist.withColumn("neg_lower", F.coalesce(F.sum("neg").over(w), F.lit(0)))

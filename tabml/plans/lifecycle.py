@@ -8,7 +8,6 @@ of the given registry, so each cycle sees the versions and stages of earlier one
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -29,7 +28,6 @@ EVENT_SCHEMA = (
     "event_id bigint, event string, model_name string, version int, to_stage string, "
     "archive boolean, event_time timestamp_ntz, malformed boolean"
 )
-SIGNATURE = json.dumps({"inputs": [{"name": name, "type": "double"} for name in S.MODEL_INPUTS]})
 
 
 def record_event(spark: SparkSession, event: str, model_name: str, version: int) -> None:
@@ -50,7 +48,7 @@ def validate(spark: SparkSession, features: DataFrame, model_name: str, version:
     """
     reg = f"{workspace(spark)}/registry"
     this = (F.col("model_name") == model_name) & (F.col("version") == version)
-    versions = spark.read.parquet(f"{reg}/versions").where(this).withColumn("signature", F.lit(SIGNATURE))
+    versions = spark.read.parquet(f"{reg}/versions").where(this)
     run_id = versions.first()["run_id"]
     report = HP.write_profile(features, f"{reg}/artifacts/{run_id}/feature_profile")
     artifacts = spark.createDataFrame([(run_id, report.split(f"{run_id}/")[1])], "run_id string, path string")

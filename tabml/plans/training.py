@@ -292,7 +292,8 @@ def run_search(spark: SparkSession, features: DataFrame, trials_path: str, budge
         t0 = time.time()
         model = TR.pipeline(INPUTS, make(params), impute=True, scale=True).fit(train)
         m = TR.split_metrics(TR.predict(model, val, keep=[S.KEY]), []).first()
-        TR.save_model(model, trial_model(trials_path, trial_id), {"inputs": INPUTS, "run_id": TR.new_run_id()})
+        meta = {"inputs": INPUTS, "run_id": TR.new_run_id(), "signature": TR.signature(train, INPUTS)}
+        TR.save_model(model, trial_model(trials_path, trial_id), meta)
         row = (trial_id, kind, {k: str(v) for k, v in params.items()}, m["f1"] or 0.0, m["accuracy"], started, time.time() - t0)
         spark.createDataFrame([row], TRIALS_SCHEMA).write.mode("append").parquet(trials_path)
     data.unpersist()
@@ -337,9 +338,12 @@ def register_best(
         f"val F1 {best['val_f1_score']:.4f}, val accuracy {best['val_accuracy_score']:.4f}; trained on {db_table}"
     )
     now = dt.datetime.now(dt.timezone.utc)
+    source = trial_model(trials_path, best["trial_id"])
+    tags = {"db_table": db_table, "demographic_vars": SLICE_TAG}
     spark.createDataFrame(
-        [(model_name, version, run_id, now, description, trial_model(trials_path, best["trial_id"]), {"db_table": db_table, "demographic_vars": SLICE_TAG})],
-        "model_name string, version int, run_id string, created_at timestamp, description string, source string, tags map<string,string>",
+        [(model_name, version, run_id, now, description, TR.load_meta(source).get("signature"), source, tags)],
+        "model_name string, version int, run_id string, created_at timestamp, description string, signature string, "
+        "source string, tags map<string,string>",
     ).write.mode("append").parquet(f"{reg}/versions")
     spark.createDataFrame(
         [(run_id, model_name, version, "Staging", True, now, "Requesting Staging for the monthly retrain winner")],

@@ -3,6 +3,8 @@
 import math
 import random
 
+import pytest
+
 from tabml.operators import evaluation as EV
 
 SCHEMA = "model_name string, version int, label int, score double, predictions double"
@@ -65,3 +67,12 @@ def test_slice_accuracy_null_slice_is_kept(spark):
     df = spark.createDataFrame(rows, SCHEMA + ", s double")
     got = {r.s: (r.acc, r.obs) for r in EV.slice_accuracy(df, ["s"]).collect()}
     assert got == {None: (1, 2), 1.0: (0, 1)}
+
+
+@pytest.mark.parametrize("scale, shift", [(1.0, 0.0), (0.00002, 0.0), (1e-9, 0.5)])
+def test_approximate_auc_is_within_one_percent_wherever_scores_lie(spark, scale, shift):
+    rng = random.Random(9)
+    rows = [("m", 1, shift + scale * min(1.0, rng.random() * (0.6 + 0.4 * y)), y) for y in (0, 1) for _ in range(20_000)]
+    scored = spark.createDataFrame(rows, "model_name string, version int, score double, label int")
+    near, exact = EV.approx_auc(scored).first()["auc"], EV.exact_auc(scored).first()["roc_auc"]
+    assert abs(near - exact) <= 0.01 * exact

@@ -1,12 +1,14 @@
 """What must hold from one run of a job to the next: new data is seen, versions are new, appended rows count once."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from tabml import schema as S
 from tabml.functions.hashing import signed_bucket
 from tabml.plans import features, lifecycle, scoring, training, validation
-from tabml.session import source_version
+from tabml.session import source_version, workspace
 from tabml.streaming import jobs
 
 
@@ -86,13 +88,16 @@ def test_each_cycle_stages_a_new_version_and_scores_with_it(spark, sf01, monkeyp
         assert cycle["failed_checks"] == [] and cycle["stage"] == "Staging"
         run = stored.where(F.col("run_id") == cycle["run_id"])
         assert cycle["scored_rows"] == run.count() == rows.count()
+    registered = spark.read.parquet(f"{workspace(spark)}/registry/versions").where("model_name = 'cycled'")
+    inputs = {"inputs": [{"name": name, "type": "double"} for name in S.MODEL_INPUTS]}
+    assert [json.loads(r["signature"]) for r in registered.collect()] == [inputs] * 2
     want = training.score_saved(rows, training.registered_model(spark, "cycled", second["version"])).select(S.KEY, "predictions")
     assert run.select(S.KEY, "predictions").exceptAll(want).isEmpty()
 
 
 def test_rejected_version_scores_nothing(spark, sf001, monkeypatch):
     monkeypatch.setattr(training, "search_candidates", lambda: [("decision_tree", {"maxDepth": 2}, lambda p: training.TR.tree(max_depth=2))])
-    monkeypatch.setattr(lifecycle, "SIGNATURE", "{}")
+    monkeypatch.setattr(training.TR, "signature", lambda rows, inputs: "{}")
     got = lifecycle.model_lifecycle_job(spark, sf001, "unsigned").first()
     assert (got["verdict"], got["stage"], got["run_id"], got["scored_rows"]) == ("reject", "None", None, 0)
     assert "has_signature" in got["failed_checks"]
