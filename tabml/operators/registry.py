@@ -73,9 +73,13 @@ def epoch_millis_ntz(ms: Column) -> Column:
 
 def decode(events: DataFrame) -> DataFrame:
     """Typed events, one per event_id from its earliest delivery, malformed payloads flagged."""
-    first = first_deliveries(events)
+    return decode_payloads(first_deliveries(events))
+
+
+def decode_payloads(deliveries: DataFrame) -> DataFrame:
+    """Typed events, one per delivery; needs no shuffle, so it also runs on a stream."""
     j, reason = malformed_reason(F.col("payload"))
-    parsed = first.select("event_id", "received_at", "payload", j.alias("j"), reason.alias("reason"))
+    parsed = deliveries.select("event_id", "received_at", "payload", j.alias("j"), reason.alias("reason"))
     ok = F.col("reason").isNull()
 
     def keep(c: Column) -> Column:
