@@ -245,3 +245,40 @@ def validation_triggers(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     return req.join(known, VERSION_KEY, "left").select(
         "event_id", "event_time", *VERSION_KEY, F.coalesce("known", F.lit(False)).alias("known")
     )
+
+
+def release_times(versions: DataFrame, runs: DataFrame, decoded: DataFrame) -> DataFrame:
+    """When each version was trained, registered, requested, staged and in production, and its changes until then."""
+    changed = Window.partitionBy(*VERSION_KEY).orderBy("changed_at", "cause_event_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_production = F.col("to_stage") == "Production"
+    moves = (
+        stage_changes(decoded, versions)
+        .withColumn("released", F.coalesce(F.max(in_production).over(changed), F.lit(False)))
+        .groupBy(*VERSION_KEY)
+        .agg(
+            F.min(F.when(F.col("to_stage") == "Staging", F.col("changed_at"))).alias("staging_at"),
+            F.min(F.when(in_production, F.col("changed_at"))).alias("production_at"),
+            F.count_if(~F.col("released")).alias("changes"),
+        )
+    )
+    requests = (
+        decoded.where(~F.col("malformed") & F.col("event").isin(REQUESTED, REJECTED))
+        .groupBy(*VERSION_KEY)
+        .agg(
+            F.min(F.when(F.col("event") == REQUESTED, F.col("event_time"))).alias("requested_at"),
+            F.count_if(F.col("event") == REJECTED).alias("rejections"),
+        )
+    )
+    trained = runs.select("run_id", F.col("start_time").alias("trained_at")).dropDuplicates(["run_id"])
+    hours = F.timestamp_diff("MICROSECOND", F.col("trained_at"), F.col("production_at")) / 3_600_000_000
+    return (
+        versions.dropDuplicates(VERSION_KEY)
+        .join(trained, "run_id", "left")
+        .join(moves, VERSION_KEY, "left")
+        .join(requests, VERSION_KEY, "left")
+        .select(
+            *VERSION_KEY, "trained_at", F.col("created_at").alias("registered_at"), "requested_at", "staging_at", "production_at",
+            *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("changes", "rejections")],
+            hours.alias("hours_to_production"),
+        )
+    )

@@ -107,17 +107,21 @@ def check_slices(
         & F.forall(cols, lambda c: F.array_contains(known, name_key(c)))
     )
     spec = spec.select(*VERSION, F.coalesce(cols, F.array().cast("array<string>")).alias("slice_cols"), F.coalesce(valid, F.lit(False)).alias("valid"))
-    lookup = F.create_map(
-        *[x for c in feature_columns for x in (F.lit(c.lower().replace("-", "_")), F.col(c).cast("string"))]
+    # At most one name per feature column. The log is counted once by the columns that any version names.
+    named = {r[0] for r in spec.where("valid").select(F.explode(F.transform("slice_cols", name_key))).distinct().collect()}
+    used = {c.lower().replace("-", "_"): c for c in feature_columns if c.lower().replace("-", "_") in named}
+    counts = labelled_rows.groupBy(*VERSION, *used.values()).agg(
+        F.count_if(EV.is_correct()).alias("acc"), F.count(F.lit(1)).alias("obs")
     )
-    rows = labelled_rows.join(spec.where("valid"), VERSION, "inner")
-    keyed = rows.select(
-        *VERSION,
-        F.transform("slice_cols", lambda c: F.try_element_at(lookup, name_key(c))).alias("_slice"),
-        EV.is_correct().alias("_ok"),
+    lookup = F.map_from_arrays(
+        F.array(*[F.lit(k) for k in used]).cast("array<string>"),
+        F.array(*[F.col(c).cast("string") for c in used.values()]).cast("array<string>"),
+    )
+    keyed = counts.join(spec.where("valid"), VERSION, "inner").select(
+        *VERSION, F.transform("slice_cols", lambda c: F.try_element_at(lookup, name_key(c))).alias("_slice"), "acc", "obs"
     )
     per_slice = keyed.groupBy(*VERSION, "_slice").agg(
-        F.count_if("_ok").alias("acc"), F.count(F.lit(1)).alias("obs")
+        F.sum("acc").alias("acc"), F.sum("obs").alias("obs")
     ).withColumn("pct_acc", F.col("acc") / F.col("obs"))
     beats = F.col("pct_acc") > threshold
     per_version = per_slice.groupBy(*VERSION).agg(

@@ -46,6 +46,11 @@ def stage_history(spark: SparkSession, root: str) -> DataFrame:
     return RG.stage_changes(decoded_events(spark, root), model_versions(spark, root))
 
 
+def release_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long each version took from training to Staging and Production, to track the release service level."""
+    return RG.release_times(model_versions(spark, root), training_runs(spark, root), decoded_events(spark, root))
+
+
 def stage_holders(spark: SparkSession, root: str) -> DataFrame:
     """Versions currently in Staging and Production per model."""
     return RG.stage_holders(current_stage(spark, root))

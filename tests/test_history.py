@@ -1,7 +1,10 @@
 """Jobs over accounts' history against their reference SQL, and the monthly backtest."""
 
+import random
+
 import pytest
 
+from tabml.operators.calibration import calibrated
 from tabml.operators.evaluation import compare_stages
 from tabml.plans import evaluation as E
 from tabml.plans import history as H
@@ -13,6 +16,9 @@ CASES = [
     (H.input_drift_by_month, H.INPUT_DRIFT_BY_MONTH_SQL),
     (H.feature_profile, H.FEATURE_PROFILE_SQL),
     (H.prediction_outcomes_job, H.PREDICTION_OUTCOMES_SQL),
+    (H.customer_history, H.CUSTOMER_HISTORY_SQL),
+    (H.customer_survival, H.CUSTOMER_SURVIVAL_SQL),
+    (H.features_as_scored, H.FEATURES_AS_SCORED_SQL),
     (E.slice_calibration_by_month, E.SLICE_CALIBRATION_BY_MONTH_SQL),
 ]
 
@@ -50,3 +56,34 @@ def test_backtest_trains_on_known_outcomes_only(spark, sf001):
         known = sum(n for m, n in sizes.items() if (month.year - m.year) * 12 + month.month - m.month >= 3)
         assert (row["train_rows"], row["test_rows"]) == (known, sizes[month])
         assert row["roc_auc"] is None or 0 <= row["roc_auc"] <= 1
+
+
+def test_calibration_is_the_best_rising_fit(spark, sf001):
+    # Made-up outcomes with ties, runs and reversals; the fit at a score is a max over starts of a min over ends.
+    rng = random.Random(5)
+    rows = [("m", v, rng.randrange(30) / 30, int(rng.random() < 0.4)) for v in (1, 2, 3) for _ in range(40 * v)]
+    got = calibrated(spark.createDataFrame(rows, "model_name string, version int, score double, outcome int")).collect()
+    for version in (1, 2, 3):
+        mine = [r for r in rows if r[1] == version]
+        scores = sorted({r[2] for r in mine})
+
+        def rate(low, high):
+            found = [r[3] for r in mine if low <= r[2] <= high]
+            return sum(found) / len(found)
+
+        fit = {s: max(min(rate(a, b) for b in scores if b >= s) for a in scores if a <= s) for s in scores}
+        stretches = sorted((r for r in got if r["version"] == version), key=lambda r: r["min_score"])
+        assert len(stretches) == len({round(x, 12) for x in fit.values()})
+        assert sum(r["rows"] for r in stretches) == len(mine)
+        for s, x in fit.items():
+            (r,) = [r for r in stretches if r["min_score"] <= s <= r["max_score"]]
+            assert r["calibrated"] == pytest.approx(x)
+
+
+def test_calibration_covers_all_known_outcomes(spark, sf001):
+    got = H.score_calibration(spark, sf001).groupBy("model_name", "version").sum("rows", "churned").collect()
+    known = {(r["model_name"], r["version"]): r for r in H.prediction_outcomes_job(spark, sf001).collect()}
+    assert got
+    for r in got:
+        of = known[r["model_name"], r["version"]]
+        assert r["sum(rows)"] <= of["churned"] + of["stayed"] and r["sum(churned)"] <= of["churned"]
