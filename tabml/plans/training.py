@@ -190,19 +190,24 @@ def fit_l2_logistic(data: DataFrame, max_refits: int = 12, rel_tol: float = 1e-9
     return model.coefficients.toArray().tolist(), float(model.intercept)
 
 
-def train_logistic(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficients of the C = 1 logistic regression on standardized inputs, plus the intercept."""
+def fit_standardized(rows: DataFrame, label: str, stats: dict | None = None) -> tuple[list[float], float]:
+    """(coefficients, intercept) of the C = 1 logistic regression on the standardized inputs."""
     from pyspark.ml.feature import VectorAssembler
 
     from tabml.operators import features as FE
 
-    rows = FP.feature_rows(spark, root)
-    z = FE.standardize(rows, INPUTS, keep=[S.LABEL])
+    z = FE.standardize(rows, INPUTS, keep=[label], stats=stats)
     data = VectorAssembler(inputCols=INPUTS, outputCol="features").transform(z).select(
-        "features", F.col(S.LABEL).cast("double").alias("label")
+        "features", F.col(label).cast("double").alias("label")
     ).persist()
-    coefs, intercept = fit_l2_logistic(data)
+    fitted = fit_l2_logistic(data)
     data.unpersist()
+    return fitted
+
+
+def train_logistic(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of the C = 1 logistic regression on standardized inputs, plus the intercept."""
+    coefs, intercept = fit_standardized(FP.feature_rows(spark, root), S.LABEL)
     out = [(name, float(c)) for name, c in zip(INPUTS, coefs)] + [("intercept", intercept)]
     return spark.createDataFrame(out, "term string, coefficient double")
 

@@ -92,9 +92,9 @@ class KeyedStore(VersionedStore):
         """The part that a row's key belongs to."""
         return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
 
-    def folders(self, table: str) -> dict[int, str]:
-        """Where the newest version finds each part of a table; parts without rows have no folder."""
-        layout = self.read("layout")
+    def folders(self, table: str, version: str | None = None) -> dict[int, str]:
+        """Where the newest (or given) version finds each part of a table; parts without rows have no folder."""
+        layout = self.read("layout", version)
         rows = [] if layout is None else layout.where(F.col("name") == table).collect()
         return {r["part"]: r["folder"] for r in rows}
 
