@@ -80,3 +80,28 @@ def test_archiving_and_rejection(spark):
     check(spark, ev, versions)
     q = RG.quarantine(RG.decode(ev)).collect()
     assert [(r.event_id, r.reason) for r in q] == [(7, "not_json")]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_release_times_follow_from_the_changes(spark, request, which):
+    root = request.getfixturevalue(which)
+    versions = read_table(spark, root, "model_versions")
+    decoded = RG.decode(read_table(spark, root, "registry_events"))
+    runs = {r.run_id: r.start_time for r in read_table(spark, root, "training_runs").collect()}
+    changes, events = RG.stage_changes(decoded, versions).collect(), [e for e in decoded.collect() if not e.malformed]
+    registered = {(v.model_name, v.version): v for v in versions.collect()}
+    got = RG.release_times(versions, read_table(spark, root, "training_runs"), decoded).collect()
+    assert {(r.model_name, r.version) for r in got} == registered.keys() and len(got) == len(registered)
+    for r in got:
+        key = (r.model_name, r.version)
+        mine = sorted((c for c in changes if (c.model_name, c.version) == key), key=lambda c: (c.changed_at, c.cause_event_id))
+        stages = [c.to_stage for c in mine]
+        first = {s: mine[stages.index(s)].changed_at if s in stages else None for s in ARCHIVING}
+        own = [e for e in events if (e.model_name, e.version) == key]
+        trained = runs.get(registered[key].run_id)
+        assert (r.trained_at, r.staging_at, r.production_at) == (trained, first["Staging"], first["Production"])
+        assert r.requested_at == min((e.event_time for e in own if e.event == RG.REQUESTED), default=None)
+        assert r.rejections == sum(e.event == RG.REJECTED for e in own)
+        assert r.changes == (stages.index("Production") + 1 if "Production" in stages else len(stages))
+        if trained and r.production_at:
+            assert r.hours_to_production == pytest.approx((r.production_at - trained).total_seconds() / 3600)
