@@ -6,13 +6,17 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabml import schema as S
+from tabml.operators import classifiers as CL
+from tabml.operators import features as FE
 from tabml.operators import sampling as SA
 from tabml.operators import training as TR
+from tabml.operators.preprocessing import PopulationScalerModel
 from tabml.plans import features as FP
 from tabml.session import source_version, workspace
 
@@ -46,28 +50,17 @@ def model_dir(spark: SparkSession, name: str, version: int | str) -> str:
     return f"{workspace(spark)}/models/{name}/{version}"
 
 
-def choose_min_gain(train: DataFrame, gains: tuple[float, ...] = (0.01, 0.003, 0.0), folds: int = 3) -> float:
-    """The least gain a split must bring, by cross-validation on the train rows; of equals the smaller tree."""
-    fold = F.pmod(F.xxhash64(S.KEY), F.lit(folds))
-
-    def accuracy(gain: float) -> float:
-        hits = 0
-        for k in range(folds):
-            model = TR.pipeline(INPUTS, TR.tree(max_depth=4, minInfoGain=gain)).fit(train.where(fold != k))
-            hits += TR.predict(model, train.where(fold == k), keep=[S.KEY]).where("predictions = label").count()
-        return hits
-
-    return max(gains, key=lambda g: (accuracy(g), g))
-
-
 def holdout_tree_job(spark: SparkSession, root: str) -> DataFrame:
-    """Depth-4 tree on a 70/30 split: train and test sizes, holdout and majority accuracy, saved path."""
+    """Depth-4 tree on a 70/30 split: train and test sizes, holdout and majority accuracy, saved path.
+
+    The tree is cut back as far as cross-validation on the train rows advises.
+    """
     rows = FP.feature_rows(spark, root)
     split = SA.split(rows, S.KEY, 0.3, FP.RANDOM_SPLIT_SEED, ("train", "test")).persist()
     data = TR.labelled_frame(split, INPUTS, keep=[S.KEY, "split"])
     train = data.where("split = 'train'")
-    gain = choose_min_gain(train)
-    model = TR.pipeline(INPUTS, TR.tree(max_depth=4, minInfoGain=gain)).fit(train)
+    tree, cost = CL.fit_pruned_tree(train, INPUTS, F.pmod(F.xxhash64(S.KEY), F.lit(3)), folds=3, max_depth=4)
+    model = PipelineModel(stages=[CL.TreeClassifier.of(INPUTS, tree)])
     run_id = TR.new_run_id()
     path = TR.save_model(model, model_dir(spark, "churn_holdout_tree", run_id), {"inputs": INPUTS, "run_id": run_id})
     scored = TR.predict(model, data.where("split = 'test'"), keep=[S.KEY])
@@ -78,7 +71,7 @@ def holdout_tree_job(spark: SparkSession, root: str) -> DataFrame:
     ).first()
     train_rows = split.where("split = 'train'").count()
     majority = max(m["pos_share"], 1 - m["pos_share"])
-    record_run(spark, run_id, "holdout_tree", "decision_tree", {"max_depth": 4, "max_leaf_nodes": 32, "min_info_gain": gain},
+    record_run(spark, run_id, "holdout_tree", "decision_tree", {"max_depth": 4, "max_leaf_nodes": 32, "cost_per_leaf": cost},
                {"mean_acc": m["accuracy"]}, path)
     split.unpersist()
     schema = "train_rows bigint, test_rows bigint, accuracy double, majority_accuracy double, model_path string"
@@ -154,13 +147,6 @@ def boosted_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     return metrics
 
 
-def logistic_unit(n_rows: int):
-    """Population scaling then L2 logistic regression minimising sum(log loss) + ||w||^2 / 2."""
-    lr = TR.logistic(regParam=1.0 / n_rows, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                     maxIter=500, tol=1e-10)
-    return TR.pipeline(INPUTS, lr, scale=True)
-
-
 def fit_l2_logistic(data: DataFrame, max_refits: int = 12, rel_tol: float = 1e-9) -> tuple[list[float], float]:
     """(coefficients, intercept) minimising sum(log loss) + ||w||^2 / 2 over ``features``/``label`` rows.
 
@@ -194,8 +180,6 @@ def fit_standardized(rows: DataFrame, label: str, stats: dict | None = None) ->
     """(coefficients, intercept) of the C = 1 logistic regression on the standardized inputs."""
     from pyspark.ml.feature import VectorAssembler
 
-    from tabml.operators import features as FE
-
     z = FE.standardize(rows, INPUTS, keep=[label], stats=stats)
     data = VectorAssembler(inputCols=INPUTS, outputCol="features").transform(z).select(
         "features", F.col(label).cast("double").alias("label")
@@ -212,9 +196,13 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(out, "term string, coefficient double")
 
 
-def fit_logistic_unit(spark: SparkSession, root: str):
-    rows = TR.labelled_frame(FP.feature_rows(spark, root), INPUTS, keep=[S.KEY])
-    model = logistic_unit(rows.count()).fit(rows)
+def fit_logistic_unit(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
+    """The ``train_logistic`` model with the statistics that standardize its inputs, as one saved unit: (unit, path)."""
+    rows = FP.feature_rows(spark, root)
+    stats = FE.population_stats(rows, INPUTS)
+    model = PipelineModel(
+        stages=[PopulationScalerModel.of(stats), CL.LogisticClassifier.of(INPUTS, *fit_standardized(rows, S.LABEL, stats))]
+    )
     run_id = TR.new_run_id()
     path = TR.save_model(model, model_dir(spark, "churn_logistic", run_id), {"inputs": INPUTS, "run_id": run_id})
     index_model(spark, "churn_logistic", root, path)
@@ -384,7 +372,6 @@ def explain_boosted(spark: SparkSession, root: str, seed: int = SHAP_SEED) -> tu
     scaled background values to scaled example values. An example's key-hash
     slot stays its own on every walk. Tasks hold the model's leaves as arrays.
     """
-    from pyspark.ml import PipelineModel
     from pyspark.ml.functions import vector_to_array
 
     from tabml.operators import explain as XP

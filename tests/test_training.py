@@ -1,10 +1,15 @@
 """Training laws: the logistic objective's gradient vanishes, saved units reload identically, the search keeps its budget."""
 
+from itertools import product
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabml import schema as S
+from tabml.operators import classifiers as CL
 from tabml.operators import features as FE
+from tabml.operators import sampling as SA
 from tabml.operators import training as TR
 from tabml.plans import features as FP
 from tabml.plans import training as TP
@@ -23,6 +28,16 @@ def test_logistic_gradient_near_zero(spark, sf001):
     assert np.max(np.abs(grad_w)) < 1e-3 and abs(grad_b) < 1e-3
 
 
+def test_saved_unit_holds_the_trained_coefficients(spark, sf001):
+    coefs = {r.term: r.coefficient for r in TP.train_logistic(spark, sf001).collect()}
+    z = FE.standardize(FP.feature_rows(spark, sf001), S.MODEL_INPUTS, keep=[S.KEY]).collect()
+    want = {r[S.KEY]: 1 / (1 + np.exp(-coefs["intercept"] - sum(coefs[c] * r[c] for c in S.MODEL_INPUTS))) for r in z}
+    got = TP.fit_model_roundtrip(spark, sf001).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert r.score == pytest.approx(want[r[S.KEY]], abs=1e-9) and r.prediction == (r.score >= 0.5)
+
+
 def test_roundtrip_scores_identically(spark, sf001):
     model, path = TP.fit_logistic_unit(spark, sf001)
     reloaded, meta = TR.load_model(path)
@@ -44,9 +59,63 @@ def test_holdout_tree_sizes_and_reload(spark, sf001):
     r = TP.holdout_tree_job(spark, sf001).first()
     n = FP.feature_rows(spark, sf001).count()
     assert r.train_rows + r.test_rows == n and r.test_rows == -(-3 * n // 10)
-    assert 0 <= r.accuracy <= 1
+    assert r.majority_accuracy - 0.01 <= r.accuracy <= 1
     model, meta = TR.load_model(r.model_path)
     assert meta["inputs"] == S.MODEL_INPUTS
+    split = SA.split(FP.feature_rows(spark, sf001), S.KEY, 0.3, FP.RANDOM_SPLIT_SEED, ("train", "test")).where("split = 'test'")
+    scored = TR.predict(model, TR.labelled_frame(split, S.MODEL_INPUTS, keep=[S.KEY]), keep=[S.KEY])
+    assert scored.where("predictions = label").count() == round(r.accuracy * r.test_rows)
+
+
+def test_missing_inputs_get_no_class(spark):
+    rows = spark.createDataFrame([(1.0, 2.0), (None, 2.0), (float("nan"), 2.0)], "x double, y double")
+    got = CL.LogisticClassifier.of(["x", "y"], [1.0, -1.0], 0.5).transform(rows).collect()
+    assert [r.prediction for r in got] == [0.0, None, None]
+    assert got[0].probability[1] == pytest.approx(1 / (1 + np.exp(0.5))) and all(np.isnan(r.probability[1]) for r in got[1:])
+
+
+def leaf(*counts):
+    return {"counts": list(counts)}
+
+
+def inner(at, left, right):
+    return {"counts": [a + b for a, b in zip(left["counts"], right["counts"])], "input": "x", "at": at, "left": left, "right": right}
+
+
+def subtrees(tree):
+    """Every way to cut a tree back."""
+    yield leaf(*tree["counts"])
+    if "input" in tree:
+        for left, right in product(subtrees(tree["left"]), subtrees(tree["right"])):
+            yield inner(tree["at"], left, right)
+
+
+def test_pruning_finds_the_best_of_all_subtrees():
+    tree = inner(4, inner(2, inner(1, leaf(30, 2), leaf(3, 9)), leaf(20, 1)), inner(6, leaf(2, 25), inner(8, leaf(9, 8), leaf(1, 12))))
+    rows, costs = sum(tree["counts"]), CL.pruning_costs(tree)
+    assert costs == sorted(costs) and costs[0] == 0 and len(costs) > 2
+    assert CL.prune(tree, costs[-1]) == leaf(*tree["counts"])
+
+    def price(t, cost):
+        return sum(min(end["counts"]) for end in CL.leaves(t)) / rows + cost * len(CL.leaves(t))
+
+    for cost in [0.001, 0.02, *[(a + b) / 2 for a, b in zip(costs, costs[1:])], 1.0]:
+        best = min(subtrees(tree), key=lambda t: (round(price(t, cost), 12), len(CL.leaves(t))))
+        assert CL.prune(tree, cost) == best
+
+
+def test_tree_keeps_signal_and_drops_noise(spark):
+    x, y, luck = (F.pmod(F.xxhash64("id", F.lit(n)), F.lit(1000)) / 1000 for n in range(3))
+    # Beyond 0.5, x decides most labels; below it nothing does.
+    rows = spark.range(6000).select(
+        x.alias("x"), y.alias("y"), F.col("id").alias("k"), (luck < F.when(x > 0.5, 0.9).otherwise(0.45)).cast("double").alias("label")
+    ).persist()
+    tree, _ = CL.fit_pruned_tree(rows, ["x", "y"], F.col("k") % 3)
+    assert tree["input"] == "x" and abs(tree["at"] - 0.5) < 0.05
+    assert len(CL.leaves(tree)) < len(CL.leaves(CL.grow(rows, ["x", "y"], 4, 1)))
+    odd = spark.createDataFrame([(float("nan"), 0.0), (None, 0.0), (0.9, 0.0)], "x double, y double")
+    got = [r.prediction for r in CL.TreeClassifier.of(["x", "y"], tree).transform(odd).collect()]
+    assert got == [1.0, 1.0, 1.0]
 
 
 def test_search_budget(spark, sf001, tmp_path):
