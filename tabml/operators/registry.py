@@ -4,9 +4,10 @@ The stage of a version follows its own transition events in (event_time,
 event_id) order, except that a promotion to Staging or Production with
 archiving moves every other version then holding that stage to Archived. For
 each stretch between two of a version's own events, the first archiving
-promotion by another version after the stretch starts is found with one
-window over that (model, stage)'s promotions and stretch starts; the stage
-changes then follow from a window over each version's own few events.
+promotion by another version after the stretch starts is found within the day
+it starts, else as the first promotion of a later day; the stage changes then
+follow from a window over each version's own few events. So a model's events
+are spread over as many tasks as they cover days.
 """
 
 from __future__ import annotations
@@ -120,6 +121,30 @@ def transitions(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def first_later(rows: DataFrame, group: list[str], promotion: Column) -> DataFrame:
+    """Each row with ``first_promo``: the least non-null ``promotion`` after it within its group.
+
+    Rows are ordered by (event_time, event_id); a row's own promotion doesn't
+    count for it. Windows span the rows of one day, or one row for each day.
+    """
+    day = [*group, "day"]
+    newest_first = [F.desc("event_time"), F.desc("event_id"), "kind"]
+    before = (Window.unboundedPreceding, -1)
+    # Events without a time come first, so they make up a day before all others.
+    date = F.coalesce(F.to_date("event_time"), F.lit("0001-01-01").cast("date"))
+    rows = rows.select("*", date.alias("day"), promotion.alias("promotion"))
+    days = rows.groupBy(*day).agg(F.min("promotion").alias("first_of_day"))
+    later_days = Window.partitionBy(*group).orderBy(F.desc("day")).rowsBetween(*before)
+    days = days.select(*day, F.last("first_of_day", ignorenulls=True).over(later_days).alias("first_of_later_days"))
+    same_day = F.last("promotion", ignorenulls=True).over(Window.partitionBy(*day).orderBy(*newest_first).rowsBetween(*before))
+    return (
+        rows.withColumn("first_of_same_day", same_day)
+        .join(days, day)
+        .withColumn("first_promo", F.coalesce("first_of_same_day", "first_of_later_days"))
+        .drop("day", "promotion", "first_of_same_day", "first_of_later_days")
+    )
+
+
 def stage_states(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     """Every state a version enters: own transitions and archivings, with their cause and time."""
     t = transitions(decoded, versions)
@@ -139,15 +164,9 @@ def stage_states(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     starts = segments.where(F.col("stage").isin(ARCHIVING_STAGES)).select(
         "model_name", "stage", "event_time", "event_id", "version", "next_own", F.lit(0).alias("kind")
     )
-    after = (
-        Window.partitionBy("model_name", "stage")
-        .orderBy(F.desc("event_time"), F.desc("event_id"), "kind")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     promo_key = F.when(F.col("kind") == 1, F.struct("event_time", "event_id"))
     found = (
-        starts.unionByName(promos)
-        .withColumn("first_promo", F.last(promo_key, ignorenulls=True).over(after))
+        first_later(starts.unionByName(promos), ["model_name", "stage"], promo_key)
         .where((F.col("kind") == 0) & F.col("first_promo").isNotNull())
         .where(F.col("next_own").isNull() | (F.col("first_promo") < F.col("next_own")))
     )

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 
@@ -82,6 +83,22 @@ def test_archiving_and_rejection(spark):
     assert [(r.event_id, r.reason) for r in q] == [(7, "not_json")]
 
 
+def test_a_busy_model_is_spread_over_its_days(spark):
+    rng = random.Random(5)
+    # Some events share a time, and days without any event lie between others.
+    events = [
+        _event(n, rng.choice([0, 3, 4, 9]) * 1440 + rng.randrange(0, 1440, 20), "busy", RG.TRANSITIONED, rng.randrange(12),
+               rng.choice(["Staging", "Production", "Archived"]), rng.random() < 0.3)
+        for n in range(400)
+    ]
+    ev = spark.createDataFrame(events, "event_id long, received_at timestamp_ntz, source string, payload string")
+    versions = spark.createDataFrame([("busy", v) for v in range(12)], "model_name string, version int")
+    check(spark, ev, versions)
+    plan = RG.stage_changes(RG.decode(ev), versions)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "event_time" in line]
+    assert windows and all("version#" in w.rsplit("], [", 2)[1] or "day#" in w.rsplit("], [", 2)[1] for w in windows)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_release_times_follow_from_the_changes(spark, request, which):
     root = request.getfixturevalue(which)
