@@ -8,6 +8,7 @@ literals in a single projection rather than joined back.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -149,6 +150,45 @@ def one_hot(df: DataFrame, vocabulary: dict[str, list[str]], keep: list[str] | N
     return df.select(*keep, *[e.alias(n) for n, e in one_hot_columns(vocabulary)])
 
 
+def value_index(df: DataFrame, columns: list[str], slices: int = 1024) -> DataFrame:
+    """(source_column, value, position): numbers from 0, without gaps, for each column's distinct non-null values.
+
+    Values are numbered slice by slice of their hash, so a column with very many
+    values needs no single task or list; positions are repeatable.
+    """
+    part = ["source_column", "slice"]
+    values = unpivot_values(df, columns).distinct().withColumn("slice", F.pmod(F.xxhash64("value"), F.lit(slices)))
+    before = Window.partitionBy("source_column").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = values.groupBy(*part).agg(F.count("*").alias("n")).select(
+        *part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
+    )
+    place = F.row_number().over(Window.partitionBy(*part).orderBy("value")) - 1
+    numbered = values.withColumn("place", place).join(starts, part)
+    return numbered.select("source_column", "value", (F.col("start") + F.col("place")).alias("position"))
+
+
+def one_hot_vectors(df: DataFrame, columns: list[str], index: DataFrame, output: str = "indicators") -> DataFrame:
+    """``df`` with one sparse vector that holds the indicators of all columns, one column after the other.
+
+    ``index`` comes from ``value_index``, kept as a table; it is joined, so it may
+    be of any size. A null or a value that it lacks gives all zeros.
+    """
+    counts = {r["source_column"]: r["n"] for r in index.groupBy("source_column").agg(F.count("*").alias("n")).collect()}
+    used = [c for c in columns if c in counts]
+    for c in used:
+        known = index.where(F.col("source_column") == c).select(F.col("value").alias(f"_value_{c}"), "position")
+        attribute = {"ml_attr": {"type": "nominal", "num_vals": counts[c]}}
+        # The number after the last value's stands for none of them.
+        position = F.coalesce("position", F.lit(counts[c])).cast("double").alias(f"_at_{c}", metadata=attribute)
+        found = df.join(known, F.col(c).cast("string") == F.col(f"_value_{c}"), "left")
+        df = found.select(*df.columns, position)
+    places, parts = [f"_at_{c}" for c in used], [f"_is_{c}" for c in used]
+    if used:
+        encoder = OneHotEncoder(inputCols=places, outputCols=parts, dropLast=True, handleInvalid="keep")
+        df = encoder.fit(df).transform(df)
+    return VectorAssembler(inputCols=parts, outputCol=output).transform(df).drop(*places, *parts)
+
+
 def churn_features(bronze_current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feature rows of the current bronze table: complete rows, integer label, 41 indicators.
 

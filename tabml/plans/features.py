@@ -12,7 +12,7 @@ from tabml.operators import features as FE
 from tabml.operators import sampling as SA
 from tabml.plans import ingest as I_SQL
 from tabml.plans.ingest import raw_extract
-from tabml.session import read_table, source_version, store_dir, workspace
+from tabml.session import new_run_dir, read_table, source_version, store_dir, workspace
 from tabml.sources import extract as X
 from tabml.sources import tables
 from tabml.sources.store import KeyedStore
@@ -196,6 +196,30 @@ def orders_one_hot(spark: SparkSession, root: str) -> DataFrame:
     return FE.one_hot(orders, vocab, keep=["o_orderkey"])
 
 
+def encode_categories(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(accounts, index): each account's categories as one sparse vector ``indicators``, and what its places stand for.
+
+    The index is kept in the workspace, so later rows can be encoded alike.
+    """
+    accounts = current_bronze(spark, root, [S.KEY, *S.CATEGORY_VALUES])
+    path = new_run_dir(spark, "value_index")
+    FE.value_index(accounts, list(S.CATEGORY_VALUES)).write.parquet(path)
+    index = spark.read.parquet(path)
+    return FE.one_hot_vectors(accounts, list(S.CATEGORY_VALUES), index), index
+
+
+def category_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: the length of its indicator vector and the places that hold a 1.
+
+    Unlike the feature table, this takes any number of values per category: none becomes a column.
+    """
+    accounts, _ = encode_categories(spark, root)
+    vectors = accounts.select(S.KEY, F.unwrap_udt("indicators").alias("v"))
+    # A vector stored dense, because that is shorter, has no list of places.
+    ones = F.array_compact(F.transform("v.values", lambda value, place: F.when(value == 1, place)))
+    return vectors.select(S.KEY, F.coalesce("v.size", F.size("v.values")).alias("size"), F.coalesce("v.indices", ones).alias("positions"))
+
+
 # Reference SQL (DuckDB dialect) stating what the feature queries return.
 
 CURRENT_BRONZE_CTE = f"""

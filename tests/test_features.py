@@ -29,6 +29,31 @@ def test_one_hot_null_and_unseen_give_zeros(spark):
     assert [r.c_ab + r.c_c_d for r in out] == [1, 0, 0]
 
 
+def test_vectors_of_many_values_lead_back_to_them(spark):
+    n = 100_000
+    rows = spark.range(n).select(
+        "id", F.concat(F.lit("v"), F.col("id").cast("string")).alias("wide"),
+        F.when(F.col("id") % 3 != 0, F.col("id") % 2).alias("few"), F.lit(None).cast("string").alias("none"),
+    )
+    index = FE.value_index(rows, ["wide", "few", "none"]).persist()
+    spans = {r.source_column: tuple(r)[1:] for r in index.groupBy("source_column").agg(
+        F.min("position"), F.max("position"), F.countDistinct("position")).collect()}
+    assert spans == {"wide": (0, n - 1, n), "few": (0, 1, 2)}
+    unseen = rows.limit(1).select((F.col("id") * 0 - 1).alias("id"), F.lit("new").alias("wide"), F.lit(7).cast("long").alias("few"), "none")
+    out = FE.one_hot_vectors(rows.unionByName(unseen), ["wide", "few", "none"], index)
+    assert out.columns == ["id", "wide", "few", "none", "indicators"]
+    plain = out.select("id", "wide", "few", F.unwrap_udt("indicators").alias("v"))
+    # One vector may be stored dense if that is shorter; with 100,002 places none is.
+    assert plain.where(f"v.type != 0 or v.size != {n + 2}").count() == 0
+    offset = F.when(F.col("source_column") == "few", n).otherwise(0)
+    names = index.select((F.col("position") + offset).alias("at"), "source_column", "value")
+    back = plain.select("id", "wide", "few", F.explode("v.indices").alias("at")).join(names, "at")
+    wrong = F.col("value") != F.when(F.col("source_column") == "few", F.col("few").cast("string")).otherwise(F.col("wide"))
+    assert back.where(wrong).count() == 0
+    assert back.count() == n + rows.where("few is not null").count()
+    assert plain.where("id = -1 and size(v.indices) = 0").count() == 1
+
+
 def test_name_collision_is_refused():
     with pytest.raises(FE.NameCollision):
         FE.one_hot_columns({"c": ["a b", "ab"]})
@@ -82,3 +107,19 @@ def test_churn_features_indicators_sum_to_one(spark, sf001):
     for col, values in S.CATEGORY_VALUES.items():
         total = sum(F.col(S.indicator_name(col, v)) for v in values)
         assert rows.where(~total.isin(0, 1)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_category_vectors_tell_each_accounts_values(spark, request, which):
+    from tabml.plans import features as FP
+
+    root = request.getfixturevalue(which)
+    _, index = FP.encode_categories(spark, root)
+    known, names = index.collect(), []
+    for c in S.CATEGORY_VALUES:
+        names += [(c, r.value) for r in sorted((r for r in known if r.source_column == c), key=lambda r: r.position)]
+    rows = FP.current_bronze(spark, root, [S.KEY, *S.CATEGORY_VALUES]).collect()
+    want = {r[S.KEY]: {(c, r[c]) for c in S.CATEGORY_VALUES if r[c] is not None} for r in rows}
+    got = FP.category_vectors(spark, root).collect()
+    assert {r[S.KEY]: {names[p] for p in r.positions} for r in got} == want
+    assert len(got) == len(rows) and {r.size for r in got} == {len(names)}
