@@ -130,9 +130,7 @@ def first_later(rows: DataFrame, group: list[str], promotion: Column) -> DataFra
     day = [*group, "day"]
     newest_first = [F.desc("event_time"), F.desc("event_id"), "kind"]
     before = (Window.unboundedPreceding, -1)
-    # Events without a time come first, so they make up a day before all others.
-    date = F.coalesce(F.to_date("event_time"), F.lit("0001-01-01").cast("date"))
-    rows = rows.select("*", date.alias("day"), promotion.alias("promotion"))
+    rows = rows.select("*", F.to_date("event_time").alias("day"), promotion.alias("promotion"))
     days = rows.groupBy(*day).agg(F.min("promotion").alias("first_of_day"))
     later_days = Window.partitionBy(*group).orderBy(F.desc("day")).rowsBetween(*before)
     days = days.select(*day, F.last("first_of_day", ignorenulls=True).over(later_days).alias("first_of_later_days"))
