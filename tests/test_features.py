@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabml import schema as S
 from tabml.operators import features as FE
+from tabml.plans import features as FP
 
 
 def test_latest_snapshot_orders_by_time_then_file_then_row(spark):
@@ -123,3 +124,14 @@ def test_category_vectors_tell_each_accounts_values(spark, request, which):
     got = FP.category_vectors(spark, root).collect()
     assert {r[S.KEY]: {names[p] for p in r.positions} for r in got} == want
     assert len(got) == len(rows) and {r.size for r in got} == {len(names)}
+
+
+def test_feature_rows_are_derived_once(spark, odd):
+    # Without a published table, the rows come from the extracts.
+    spark.sql(f"DROP TABLE IF EXISTS {FP.FEATURE_TABLE}")
+    rows = FP.feature_rows(spark, odd)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+    assert sorted(rows.inputFiles()) == sorted(FP.feature_rows(spark, odd).inputFiles())
+    derived = FP.FE.churn_features(FP.current_bronze(spark, odd))
+    assert rows.dtypes == derived.dtypes and rows.exceptAll(derived).count() == derived.exceptAll(rows).count() == 0
