@@ -28,3 +28,9 @@ def test_second_append_of_a_run_is_refused(spark, tmp_path):
     skipped = tables.append_runs(df.union(spark.createDataFrame([("r2", "a", 1.0)], df.schema)), path, on_existing="skip")
     assert {r.run_id for r in skipped.collect()} == {"r2"}
     assert spark.read.parquet(path).count() == 3
+
+
+def test_a_run_is_appended_as_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    rows = spark.range(400).selectExpr("cast(id % 5 as string) as run_id", "id").repartition(8)
+    tables.append_runs(rows, str(tmp_path / "predictions"))
+    assert len(list((tmp_path / "predictions").glob("run_id=*/*.parquet"))) == 5
