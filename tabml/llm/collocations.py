@@ -4,14 +4,14 @@ Texts are gathered into chunks of up to a million words of one language, held as
 numbers. Words are numbered by their frequency in the whole corpus, so the
 pairs of a chunk fall into square tiles of which few hold most pairs. These are
 counted by direct address, one cell for each pair; the sparse tiles as sorted
-coordinates. The frequent pairs are numbered by frequency in turn, and the
-pairs that these form are phrases of three and four words.
+coordinates. The frequent pairs of a chunk are numbered by frequency in turn, and
+the pairs that these form are phrases of three and four words.
 
 Only frequent words and pairs are passed on: no phrase is more frequent than
 its parts. Chunks are counted before anything is shuffled, so a common pair
 sends one row for each chunk. A bitmap of fixed size, which every task holds,
-tells most of the rare pairs apart before the frequent ones go back to their
-chunks.
+marks the frequent pairs, so these need not go back to their chunks. The few
+rare pairs that it lets through only form phrases that are rare themselves.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ def _mark(head: Column | np.ndarray, tail: Column | np.ndarray) -> Column | np.n
 
 def _marks(pairs: DataFrame) -> np.ndarray:
     """A bitmap with the bits of all ``pairs`` set; ``MARKS`` bits, whatever the number of pairs."""
-    bit = _mark(F.col("head"), F.col("tail"))
+    bit = _mark(F.col("ids")[0], F.col("ids")[1])
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     found = pairs.groupBy(F.floor(bit / 64).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
     marks = np.zeros(MARKS // 64, dtype=np.int64)
@@ -137,52 +137,64 @@ def _marks(pairs: DataFrame) -> np.ndarray:
     return marks
 
 
-def _word_pairs(marks: Broadcast | None = None):
-    """The pairs of frequent words in each chunk: chunk, head, tail, count. With marks, only pairs whose bit is set."""
+def _both(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Two word ids as one number: fewer bytes to shuffle. Ids stay below 2**31, as only frequent words have one."""
+    return head << 32 | tail
+
+
+def _apart(both: str) -> Column:
+    """The array of the two word ids that ``_both`` made one."""
+    return F.array(F.shiftright(both, 32), F.col(both).bitwiseAND(F.lit((1 << 32) - 1)))
+
+
+def _rows(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    rows = pa.RecordBatch.from_pydict(columns)
+    for start in range(0, rows.num_rows, 1 << 16):
+        yield rows.slice(start, 1 << 16)
+
+
+def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of frequent words in each chunk: first (see ``_both``), n."""
+    for rows in batches:
+        for stream, ids in zip(rows["stream"], rows["ids"]):
+            ranks, ids = _numbers(stream) - 1, _numbers(ids, np.int64)
+            both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
+            head, tail, n = count_pairs(ranks[:-1][both], ranks[1:][both])
+            yield from _rows(first=_both(ids[head], ids[tail]), n=n)
+
+
+def _longer(marks: Broadcast):
+    """The phrases of 3 and 4 words in each chunk whose pairs all have their bit in ``marks``: first, last, n.
+
+    first and last are two words each (see ``_both``); a negative last is ``~id``
+    of a single word. A rare pair may share the bit of a frequent one. Its
+    phrases are as rare as itself, so the sums over all chunks tell them apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for chunk, stream, ids in zip(rows["chunk"], rows["stream"], rows["ids"]):
+            for stream, ids in zip(rows["stream"], rows["ids"]):
                 ranks, ids = _numbers(stream) - 1, _numbers(ids, np.int64)
-                both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
-                head, tail, n = count_pairs(ranks[:-1][both], ranks[1:][both])
-                head, tail = ids[head], ids[tail]
-                if marks is not None:
-                    bit = _mark(head, tail)
-                    known = marks.value[bit // 64] >> bit % 64 & 1 == 1
-                    head, tail, n = head[known], tail[known], n[known]
-                for k in range(0, len(n), 1 << 16):
-                    part = slice(k, k + (1 << 16))
-                    same = np.full(len(n[part]), chunk.as_py())
-                    yield pa.RecordBatch.from_pydict({"chunk": same, "head": head[part], "tail": tail[part], "n": n[part]})
+                at = np.flatnonzero((ranks[:-1] >= 0) & (ranks[1:] >= 0))
+                head, tail = ids[ranks[at]], ids[ranks[at + 1]]
+                bit = _mark(head, tail)
+                known = marks.value[bit // 64] >> bit % 64 & 1 == 1
+                pairs, place, n = np.unique(_both(head[known], tail[known]), return_inverse=True, return_counts=True)
+                order = np.argsort(-n)
+                pairs, units = pairs[order], np.full(len(ranks) - 1, -1, dtype=np.int32)
+                units[at[known]] = np.argsort(order)[place]
+                for step in (1, 2):
+                    whole = np.all([units[k : len(units) - step + k] >= 0 for k in range(step + 1)], axis=0)
+                    head, tail, n = count_pairs(units[: len(units) - step][whole], units[step:][whole])
+                    last = pairs[tail]
+                    yield from _rows(first=pairs[head], last=last if step == 2 else ~(last & (1 << 32) - 1), n=n)
 
     return run
 
 
-def _longer(chunk: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Pairs of frequent pairs in a chunk that make phrases of 3 or 4 words: words, head, tail, count."""
-    ranks, ids = _numbers(chunk["stream"][0]) - 1, _numbers(chunk["ids"][0], np.int64)
-    known = np.sort(pairs["id"].to_numpy())
-    out = []
-    if len(known):
-        keys = np.searchsorted(ids, pairs["head"].to_numpy()) * len(ids) + np.searchsorted(ids, pairs["tail"].to_numpy())
-        order = np.argsort(keys)
-        keys, pair_ranks = keys[order], np.searchsorted(known, pairs["id"].to_numpy())[order]
-        here = np.where((ranks[:-1] >= 0) & (ranks[1:] >= 0), ranks[:-1].astype(np.int64) * len(ids) + ranks[1:], -1)
-        at = np.minimum(np.searchsorted(keys, here), len(keys) - 1)
-        units = np.where(keys[at] == here, pair_ranks[at], -1)
-        for words in (3, 4):
-            step = words - 2
-            whole = np.all([units[k : len(units) - step + k] >= 0 for k in range(step + 1)], axis=0)
-            head, tail, n = count_pairs(units[: len(units) - step][whole], units[step:][whole])
-            out.append((np.full(len(n), words), known[head], known[tail], n))
-    columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, dtype=np.int64)] * 4
-    return pa.table(dict(zip(["words", "head", "tail", "n"], columns)))
-
-
-def _by_frequency(df: DataFrame, *ties: str) -> DataFrame:
-    """df with an id for each row: unique, and in each language ascending from the most frequent row."""
-    rows = numbered(df, ["lang"], [F.desc("f"), *ties])
+def _by_frequency(words: DataFrame) -> DataFrame:
+    """words with an id for each row: unique, and in each language ascending from the most frequent row."""
+    rows = numbered(words, ["lang"], [F.desc("f"), "word"])
     return written(rows.withColumn("id", F.col("start") + F.col("place")).drop("start", "place"), "ranked")
 
 
@@ -201,26 +213,21 @@ def frequent_phrases(texts: DataFrame, lang_col: str, text_col: str, least: int)
     listed = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "word"))
     listed = listed.where("at > 0").select("chunk", "lang", "at", "word.words", "word.counts").toDF("chunk", "lang", "at", "word", "n")
     totals = written(listed.groupBy("lang", "word").agg(F.sum("n").alias("f")), "word_totals")
-    words = _by_frequency(totals.where(F.col("f") >= least), "word")
+    words = _by_frequency(totals.where(F.col("f") >= least))
     known = listed.join(words, ["lang", "word"]).select("chunk", "at", "id")
     ranked = chunks.select("chunk", "stream").groupBy("chunk").cogroup(known.groupBy("chunk"))
     ranked = written(ranked.applyInArrow(_ranked, "chunk long, stream binary, ids binary"), "phrase_ranks")
 
-    counted = "chunk long, head long, tail long, n long"
-    pairs = written(ranked.mapInArrow(_word_pairs(), counted).groupBy("head", "tail").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "phrase_pairs")
-    pairs = _by_frequency(pairs.join(words.select("lang", F.col("id").alias("head")), "head"), "head", "tail")
+    frequent = F.col("f") >= least
+    pairs = ranked.mapInArrow(_word_pairs, "first long, n long").groupBy("first").agg(F.sum("n").alias("f")).where(frequent)
+    pairs = written(pairs.select(_apart("first").alias("ids"), "f"), "phrase_pairs")
     marks = ranked.sparkSession.sparkContext.broadcast(_marks(pairs))
-    known = ranked.mapInArrow(_word_pairs(marks), counted).join(pairs, ["head", "tail"]).select("chunk", "head", "tail", "id")
-    longer = ranked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_longer, "words long, head long, tail long, n long")
-    longer = longer.groupBy("words", "head", "tail").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-
-    first = pairs.select(F.col("id").alias("head"), "lang", F.array("head", "tail").alias("first"))
-    last = pairs.select(F.col("id").alias("tail"), F.array("head", "tail").alias("last"))
-    ends = F.when(F.col("words") == 3, F.slice("last", 2, 1)).otherwise(F.col("last"))
-    longer = longer.join(first, "head").join(last, "tail").select("lang", F.concat("first", ends).alias("ids"), "f")
-    phrases = words.select("lang", F.array("id").alias("ids"), "f").unionByName(
-        pairs.select("lang", F.array("head", "tail").alias("ids"), "f")
-    ).unionByName(longer)
+    longer = ranked.mapInArrow(_longer(marks), "first long, last long, n long").groupBy("first", "last").agg(F.sum("n").alias("f"))
+    last = F.when(F.col("last") < 0, F.array(F.bitwise_not("last"))).otherwise(_apart("last"))
+    longer = longer.where(frequent).select(F.concat(_apart("first"), last).alias("ids"), "f")
+    langs = words.select("lang", F.col("id").alias("head"))
+    several = pairs.unionByName(longer).withColumn("head", F.col("ids")[0]).join(langs, "head").select("lang", "ids", "f")
+    phrases = words.select("lang", F.array("id").alias("ids"), "f").unionByName(several)
     return written(phrases, "phrases"), words.select("id", "word"), totals.groupBy("lang").agg(F.sum("f").alias("n"))
 
 

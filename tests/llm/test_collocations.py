@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 
 from tabml.llm import collocations
+from tabml.llm.common import written
 
 
 def plain(rows, least, top, held):
@@ -58,6 +59,18 @@ def test_phrases_match_plain_counting(spark, monkeypatch):
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
 
+def test_pairs_are_not_sent_back_to_their_chunks(spark, monkeypatch):
+    """Rare pairs that share a bit with frequent ones change nothing, and nothing that grows with the chunks is joined."""
+    monkeypatch.setattr(collocations, "MARKS", 64)
+    monkeypatch.setattr(collocations, "CHUNK_WORDS", 500)
+    made = {}
+    monkeypatch.setattr(collocations, "written", lambda df, name: made.setdefault(name, df) and written(df, name))
+    rows = texts()
+    got = collocations.collocations(spark.createDataFrame(rows, "lang string, text string").repartition(3), least=5, top=60)
+    assert sorted(tuple(r) for r in got.collect()) == plain(rows, 5, 60, 80)
+    assert "CoGroup" not in made["phrases"]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_phrases(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(empty).count() == 0
