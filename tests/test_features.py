@@ -23,6 +23,19 @@ def test_latest_snapshot_orders_by_time_then_file_then_row(spark):
     assert got == {"A": "new", "B": "tie high row"}
 
 
+def test_latest_snapshot_sorts_short_rows(spark):
+    """Listed values come back as they were, nulls too, though only one number stands for them in the aggregate."""
+    listed = S.LISTED_VALUES
+    most = max(map(len, listed.values()))
+    values = [[None, *v] for v in listed.values()]
+    rows = [(f"k{i}", i, *[v[(i + c) % len(v)] for c, v in enumerate(values)]) for i in range(3 * most * len(listed))]
+    df = spark.createDataFrame(rows, f"customerID string, at long, {', '.join(f'{c} string' for c in listed)}")
+    latest = FE.latest_snapshot(df, order=["at"], listed=listed)
+    assert sorted(map(tuple, latest.collect())) == sorted(rows)
+    sort = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(row" in sort and "_packed" in sort.split("max(row")[1]
+
+
 def test_one_hot_null_and_unseen_give_zeros(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None), (3, "zz")], "k int, c string")
     out = FE.one_hot(df, {"c": ["a b", "c(d)"]}).orderBy("k").collect()
